@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskbeam.functions.expressions import parse_event_time
-from riskbeam.operators import gold, silver
+from riskbeam.operators import conform, evaluation, feed_checks, gold, labels, scores, silver
 from riskbeam.session import use_utc
-from riskbeam.sources.tables import read_feed, read_feed_files
+from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
+
+# Instant at which layer freshness is measured unless the caller gives one.
+DEFAULT_AS_OF = "2026-04-01 00:00:00"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -79,3 +82,158 @@ def top_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer median income and age from bounded-memory sketches."""
     return gold.customer_medians_approx(silver_table(spark, tables_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids whose delivered copies disagree, and the differing fields."""
+    use_utc(spark)
+    return feed_checks.duplicate_conflicts(read_feed(spark, tables_dir))
+
+
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared versus received lines for every delivered file."""
+    return feed_checks.feed_reconciliation(*_feed(spark, tables_dir))
+
+
+def replayed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names delivered more than once."""
+    use_utc(spark)
+    return feed_checks.replayed_files(read_feed_files(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows arriving more than a day after their event, per source and event day."""
+    return feed_checks.late_arrivals(*_feed(spark, tables_dir))
+
+
+def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per source system and overall."""
+    return feed_checks.customer_count_approx(*_feed(spark, tables_dir))
+
+
+def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud and default label rates per transaction and per customer."""
+    silver_rows = silver_table(spark, tables_dir)
+    return feed_checks.label_prevalence(silver_rows, gold.gold_aggregate(silver_rows))
+
+
+def layer_quality(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rows, retention and freshness of the Bronze, Silver and Gold layers."""
+    bronze, files = _feed(spark, tables_dir)
+    silver_rows = silver.silver_clean(bronze, files)
+    return feed_checks.layer_quality(bronze, silver_rows, gold.gold_aggregate(silver_rows), as_of)
+
+
+def global_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 0.97 amount and 0.15 income quantiles of the whole feed."""
+    use_utc(spark)
+    return labels.global_quantiles(spark, read_feed(spark, tables_dir))
+
+
+def global_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount and income quantiles at the standard levels."""
+    use_utc(spark)
+    return labels.global_quantiles_approx(read_feed(spark, tables_dir))
+
+
+def fraud_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based fraud label of every feed line."""
+    use_utc(spark)
+    feed = read_feed(spark, tables_dir)
+    q = labels.exact_quantiles(feed, "amount", [labels.FRAUD_AMOUNT_QUANTILE])[labels.FRAUD_AMOUNT_QUANTILE]
+    return labels.fraud_rule(feed, q)
+
+
+def default_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based default label of every feed line."""
+    use_utc(spark)
+    feed = read_feed(spark, tables_dir)
+    q = labels.exact_quantiles(feed, "income", [labels.DEFAULT_INCOME_QUANTILE])[labels.DEFAULT_INCOME_QUANTILE]
+    return labels.default_rule(feed, q)
+
+
+def enforce_schema(spark: SparkSession, tables_dir: str, layer: str = "bronze") -> DataFrame:
+    """The raw feed conformed to the layer's column contract."""
+    use_utc(spark)
+    contract = conform.load_contract(read_table(spark, tables_dir, "column_contract"), layer)
+    return conform.enforce_schema(read_feed(spark, tables_dir), contract).frame
+
+
+def _effective(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return scores.effective_scores(read_score_log(spark, tables_dir))
+
+
+def effective_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One effective published score per customer and model version."""
+    return _effective(spark, tables_dir)
+
+
+def threshold_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0/1 default decisions of the published probabilities at 0.5."""
+    return evaluation.threshold_decision(_effective(spark, tables_dir))
+
+
+def precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each published version against observed defaults."""
+    return evaluation.precision_recall(_effective(spark, tables_dir))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of each published version against observed defaults."""
+    return evaluation.roc_auc(_effective(spark, tables_dir))
+
+
+def model_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version's metrics against the champion version."""
+    return evaluation.model_compare(_effective(spark, tables_dir))
+
+
+def promotion_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which versions meet the approval thresholds in force when scored."""
+    use_utc(spark)
+    log = read_score_log(spark, tables_dir)
+    thresholds = read_table(spark, tables_dir, "approval_thresholds")
+    return evaluation.promotion_gate(log, scores.effective_scores(log), thresholds)
+
+
+def score_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's published score as of 2026-03-15."""
+    return scores.score_asof(_effective(spark, tables_dir))
+
+
+def score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's scores from version to version."""
+    return scores.score_trend(_effective(spark, tables_dir))
+
+
+def segment_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in segment 0 of the most recently published version."""
+    use_utc(spark)
+    log = read_score_log(spark, tables_dir)
+    return scores.segment_members(scores.effective_scores(log), scores.latest_version(log))
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment moves between the February and March versions."""
+    return scores.segment_transitions(_effective(spark, tables_dir))
+
+
+def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving table after merging every released version."""
+    return scores.serving_upsert(_effective(spark, tables_dir))
+
+
+def serving_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes between the February and March versions."""
+    return scores.serving_change_set(_effective(spark, tables_dir))
+
+
+def score_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk-score drift between the February and March versions."""
+    return scores.score_drift_psi(_effective(spark, tables_dir))
+
+
+def risk_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and default rates per version and risk band."""
+    return scores.risk_score_histogram(_effective(spark, tables_dir))

@@ -45,6 +45,9 @@ def reference_sql(folder: str, name: str) -> str:
 
     visit(name)
     ctes = [f"{item} AS (\n{bodies[item]}\n)" for item in order[:-1]]
+    body = bodies[name]
     if not ctes:
-        return bodies[name]
-    return "WITH " + ",\n".join(ctes) + "\n" + bodies[name]
+        return body
+    if body[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body

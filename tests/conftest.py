@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -69,6 +70,8 @@ def _equal(a, b, tol: float) -> bool:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
     if b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT:
         return False
+    if isinstance(a, (dt.date, pd.Timestamp)) and isinstance(b, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if isinstance(a, tuple) and isinstance(b, tuple):

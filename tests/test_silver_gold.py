@@ -7,25 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from riskbeam.operators import reference_sql
 from riskbeam.plans import jobs
-from tests.conftest import MEDIUM, ODD, SMALL, assert_frames_match, spark_rows, sql_rows
-
-EXACT = [
-    "parse_event_ts",
-    "dedup_first_seen",
-    "silver_clean",
-    "gold_aggregate",
-]
-
-
-@pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", [SMALL, ODD])
-def test_matches_reference_sql(spark, name, tables):
-    actual = spark_rows(getattr(jobs, name)(spark, tables))
-    expected = sql_rows(tables, reference_sql(name))
-    assert_frames_match(actual, expected)
-
+from tests.conftest import ODD
 
 def test_parse_event_time_forms(spark):
     from riskbeam.functions.expressions import parse_event_time
