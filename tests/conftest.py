@@ -60,6 +60,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
             out[column] = series.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(series):
             out[column] = series.astype("datetime64[us]")
+        elif series.dtype == object and any(isinstance(v, dt.date) for v in series.dropna()[:1]):
+            out[column] = pd.to_datetime(series).astype("datetime64[us]")
         elif series.dtype == object:
             out[column] = series.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
     return out
