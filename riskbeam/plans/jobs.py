@@ -8,10 +8,12 @@ caller decides whether to show, count or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
-from riskbeam.operators import conform, evaluation, feed_checks, gold, labels, scores, silver
-from riskbeam.session import use_utc
+from riskbeam.operators import classifier, conform, evaluation, features, feed_checks, gold, labels, scores, segments, silver
+from riskbeam.plans import modeling
+from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
 
 # Instant at which layer freshness is measured unless the caller gives one.
@@ -237,3 +239,120 @@ def score_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and default rates per version and risk band."""
     return scores.risk_score_histogram(_effective(spark, tables_dir))
+
+
+def _gold_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold checkpointed to the shared folder for jobs that read it repeatedly."""
+    return materialize(spark, gold_table(spark, tables_dir))
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine-feature array and integer label per Gold customer."""
+    return features.feature_matrix(gold_table(spark, tables_dir))
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population z-scores of the nine features per Gold customer."""
+    return features.standardize(features.feature_matrix(_gold_once(spark, tables_dir)))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact, class-stratified 75/25 split of labelled Gold customers."""
+    return features.stratified_split(features.feature_matrix(_gold_once(spark, tables_dir)))
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced class weights of the training split."""
+    matrix = features.feature_matrix(_gold_once(spark, tables_dir))
+    return features.class_weights(features.stratified_split(matrix))
+
+
+def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted forest, one row per tree."""
+    fit = classifier.forest_fit(_gold_once(spark, tables_dir))
+    return classifier.forest_summary(spark, fit)
+
+
+def default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 probability of every holdout customer."""
+    gold_rows = _gold_once(spark, tables_dir)
+    return classifier.default_probability(gold_rows, classifier.forest_fit(gold_rows))
+
+
+def train_risk_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Holdout precision, recall, ROC area and split sizes of the forest."""
+    metrics, _ = classifier.train_risk_model(_gold_once(spark, tables_dir), model_path=model_path)
+    return metrics
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine features ranked by forest importance."""
+    return classifier.feature_importance(spark, classifier.forest_fit(_gold_once(spark, tables_dir)))
+
+
+def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four centroids of the standardized Gold features, best of ten starts."""
+    gold_rows = _gold_once(spark, tables_dir)
+    model = segments.fit_segments(gold_rows)
+    return segments.centroid_table(spark, segments.scaled_points(gold_rows, model), model)
+
+
+def _stored_segments(spark: SparkSession, tables_dir: str) -> segments.SegmentModel:
+    return segments.load_segment_model(read_table(spark, tables_dir, "segment_models"))
+
+
+def segment_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest centroid of the latest stored segmentation model per customer."""
+    model = _stored_segments(spark, tables_dir)
+    return segments.segment_assign(gold_table(spark, tables_dir), model)
+
+
+def _stored_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    model = _stored_segments(spark, tables_dir)
+    points = segments.assign(segments.scaled_points(_gold_once(spark, tables_dir), model), model)
+    return (
+        points.select(F.col("customer_id").alias("id"), F.col("segment_id").alias("segment"), F.col("scaled").alias("vec")),
+        model.k,
+    )
+
+
+def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact silhouette of the latest stored segmentation over all customers."""
+    points, k = _stored_points(spark, tables_dir)
+    return segments.silhouette(spark, points, k)
+
+
+def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of the latest stored segmentation from a 20,000-point sample."""
+    points, k = _stored_points(spark, tables_dir)
+    return segments.silhouette_sampled(spark, points, k)
+
+
+def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, risk, behaviour and default rate per stored segment."""
+    gold_rows = _gold_once(spark, tables_dir)
+    return segments.segment_profile(gold_rows, segments.segment_assign(gold_rows, _stored_segments(spark, tables_dir)))
+
+
+def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold with fitted segment ids; the segmented table and metrics are written too."""
+    segmented, _, _ = modeling.segment_customers(
+        spark, _gold_once(spark, tables_dir), out_dir=job_dir(spark, "segment_customers")
+    )
+    return segmented
+
+
+def metrics_log(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
+    """Both models' metrics of one run, appended to the shared metrics log."""
+    gold_rows = _gold_once(spark, tables_dir)
+    classifier_metrics, _ = classifier.train_risk_model(gold_rows)
+    _, segmentation_metrics, _ = modeling.segment_customers(spark, gold_rows)
+    rows = modeling.long_metrics(run_id, "classifier", classifier_metrics).unionByName(
+        modeling.long_metrics(run_id, "segmentation", segmentation_metrics)
+    )
+    return modeling.append_metrics(spark, rows, modeling.metrics_root(spark))
+
+
+def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold customers scored by the classifier and segmentation after a save and reload."""
+    return modeling.save_and_score(spark, _gold_once(spark, tables_dir), job_dir(spark, "saved_models"))

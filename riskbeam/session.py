@@ -34,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -50,3 +52,14 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job under the shared checkpoint folder."""
     run = run_id or uuid.uuid4().hex[:12]
     return os.path.join(shared_dir(spark), "riskbeam", job, run)
+
+
+def materialize(spark: SparkSession, frame):
+    """Cut a frame's lineage by checkpointing it to the shared folder.
+
+    Used before iterative or repeated use (model fits, several reports over
+    one Gold table), so a lost executor recomputes from the checkpoint rather
+    than from the raw feed.
+    """
+    shared_dir(spark)
+    return frame.checkpoint(eager=True)
