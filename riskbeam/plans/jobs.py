@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
-from riskbeam.operators import classifier, conform, evaluation, features, feed_checks, gold, labels, scores, segments, silver
-from riskbeam.plans import modeling
+from riskbeam.operators import classifier, conform, evaluation, features, feed_checks, gold, labels, scores, segments, serving, silver
+from riskbeam.plans import medallion, modeling
 from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
 
 # Instant at which layer freshness is measured unless the caller gives one.
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
+# Publication instant used when a job publishes scores without being given one.
+DEFAULT_SCORED_AT = "2026-04-01 00:00:00"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -356,3 +358,35 @@ def metrics_log(spark: SparkSession, tables_dir: str, run_id: str = "run-0001")
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold customers scored by the classifier and segmentation after a save and reload."""
     return modeling.save_and_score(spark, _gold_once(spark, tables_dir), job_dir(spark, "saved_models"))
+
+
+def serving_contract(spark: SparkSession, tables_dir: str, scored_at: str = DEFAULT_SCORED_AT) -> DataFrame:
+    """Gold shaped into the 14 typed serving columns."""
+    return serving.serving_contract(gold_table(spark, tables_dir), scored_at=scored_at)
+
+
+def serving_violations(spark: SparkSession, tables_dir: str, scored_at: str = DEFAULT_SCORED_AT) -> DataFrame:
+    """Gold rows that would break the serving table's rules."""
+    return serving.serving_violations(serving.serving_input(gold_table(spark, tables_dir), scored_at=scored_at))
+
+
+def publish_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    model_version: str = serving.DEFAULT_MODEL_VERSION,
+    scored_at: str = DEFAULT_SCORED_AT,
+    serving_url: str | None = None,
+) -> DataFrame:
+    """Publish one version of Gold scores with stored segments; rejects kept aside."""
+    gold_rows = _gold_once(spark, tables_dir)
+    model = _stored_segments(spark, tables_dir)
+    assigned = segments.segment_assign(gold_rows, model)
+    return medallion.publish_scores(
+        spark, gold_rows, assigned, model_version, scored_at, job_dir(spark, "publish_scores", "tables"), serving_url
+    )
+
+
+def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write Bronze, Silver and Gold of the feed and report each layer."""
+    feed, files = _feed(spark, tables_dir)
+    return medallion.medallion_run(spark, feed, files, job_dir(spark, "medallion", "layers"))
