@@ -67,39 +67,23 @@ def parse_event_time(c: ColumnLike) -> Column:
     to UTC, one without is taken as UTC, and a bare date is midnight UTC.
     Anything else, including impossible dates or times and year 0000, is
     null; the row itself is never dropped.
+
+    The text's shape is checked with one regular expression; a readable
+    value is then rewritten as an ISO-8601 instant (``T`` separator, explicit
+    ``Z`` when no offset is given) and cast, which rejects out-of-range
+    months, days, hours, minutes and seconds.
     """
     text = F.trim(col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TS_PATTERN, i)
-
-    matches = text.rlike(EVENT_TS_PATTERN)
-    year, month, day = (part(i).try_cast("int") for i in (1, 2, 3))
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).try_cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).try_cast("int")).otherwise(F.lit(0))
-    # Keep microsecond precision; digits beyond it are truncated.
-    fraction = F.when(part(7) != "", F.substring(part(7), 1, 7)).otherwise(F.lit(".0"))
-    seconds = F.concat(second.cast("string"), fraction).cast("decimal(16,6)")
-    offset = part(8)
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hours = F.when(offset.rlike("^[+-]"), F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
-    off_minutes = F.when(offset.rlike("^[+-]"), F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
-    in_range = (
-        matches
-        & (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, 31)
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-        & (off_hours < 24)
-        & (off_minutes < 60)
+    bare_date = F.length(text) == 10
+    with_time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64))
+    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    iso = (
+        F.when(bare_date, F.concat(text, F.lit("T00:00:00Z")))
+        .when(has_offset, with_time)
+        .otherwise(F.concat(with_time, F.lit("Z")))
     )
-    wall = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    shift = -(off_sign * (off_hours * 60 + off_minutes))
-    return F.when(in_range, F.timestamp_add("MINUTE", shift, wall))
+    readable = text.rlike(EVENT_TS_PATTERN) & (F.substring(text, 1, 4) != "0000")
+    return F.when(readable, iso.try_cast("timestamp"))
 
 
 def arrival_order() -> list[Column]:

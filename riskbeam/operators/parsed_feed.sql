@@ -3,8 +3,9 @@ SELECT f0.* EXCLUDE (m),
        CASE WHEN m.y <> '' AND TRY_CAST(m.y AS INTEGER) >= 1
                  AND (m.h = '' OR (TRY_CAST(m.h AS INTEGER) < 24 AND TRY_CAST(m.mi AS INTEGER) < 60
                                    AND TRY_CAST(m.s AS INTEGER) < 60))
-                 AND (m.off IN ('', 'Z') OR (TRY_CAST(substr(m.off, 2, 2) AS INTEGER) < 24
-                                            AND TRY_CAST(substr(m.off, 5, 2) AS INTEGER) < 60))
+                 AND (m.off IN ('', 'Z')
+                      OR (TRY_CAST(substr(m.off, 2, 2) AS INTEGER) < 18 AND TRY_CAST(substr(m.off, 5, 2) AS INTEGER) < 60)
+                      OR (TRY_CAST(substr(m.off, 2, 2) AS INTEGER) = 18 AND TRY_CAST(substr(m.off, 5, 2) AS INTEGER) = 0))
             THEN (try_strptime(m.y || '-' || m.mo || '-' || m.d || ' '
                                || CASE WHEN m.h = '' THEN '00:00:00' ELSE m.h || ':' || m.mi || ':' || m.s END,
                                '%Y-%m-%d %H:%M:%S')
