@@ -112,24 +112,46 @@ def append_batch(feed: DataFrame, feed_files: DataFrame, cutoff: str = "2026-02-
 
     Batch 1 holds lines of files that arrived before ``cutoff``; batch 2 the
     rest, including lines of unknown files. ``seq`` numbers lines over the
-    union in delivery order. It is computed as the line's rank inside its
-    file plus the number of lines in all earlier files, so the only global
-    ordering is over one row per file.
+    union in delivery order: the line's rank inside its file plus the lines
+    of all earlier files. That file offset is a two-level running sum: files
+    are grouped into ranges by batch and arrival hour, each range gets the
+    lines of all earlier ranges (a running sum over one row per range), and
+    each file the lines of earlier files in its range (a running sum within
+    the range). No step orders all files or all lines in one task.
     """
     rows = with_arrival(feed, feed_files).withColumn(
         "batch",
         F.when(F.col("arrived_at") < F.lit(cutoff).cast("timestamp"), F.lit(1)).otherwise(F.lit(2)),
     )
-    file_order = [F.col("batch").asc(), F.col("arrived_at").asc_nulls_last(), F.col("file_id").asc()]
-    files = rows.groupBy("batch", "arrived_at", "file_id").agg(F.count(F.lit(1)).alias("_lines"))
-    files = files.withColumn(
-        "_offset",
-        F.sum("_lines").over(Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("file_id", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    # Lines of unknown files have no arrival time; their range sorts last.
+    hour = F.coalesce(F.date_trunc("hour", F.col("arrived_at")), F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    files = (
+        rows.groupBy("batch", "arrived_at", "file_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_hour", hour)
+    )
+    range_order = [F.col("batch").asc(), F.col("_hour").asc()]
+    ranges = files.groupBy("batch", "_hour").agg(F.sum("_lines").alias("_range_lines"))
+    ranges = ranges.withColumn(
+        "_range_offset",
+        F.coalesce(
+            F.sum("_range_lines").over(Window.orderBy(*range_order).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("_range_lines")
+    in_range = (
+        Window.partitionBy("batch", "_hour")
+        .orderBy(F.col("arrived_at").asc_nulls_last(), F.col("file_id").asc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    files = files.withColumn("_file_offset", F.coalesce(F.sum("_lines").over(in_range), F.lit(0)))
+    offsets = files.join(ranges, on=["batch", "_hour"], how="inner").select(
+        "file_id", (F.col("_range_offset") + F.col("_file_offset")).alias("_offset")
+    )
     in_file = Window.partitionBy("file_id").orderBy("line_no")
     return (
         rows.withColumn("_rank", F.row_number().over(in_file))
-        .join(files, on="file_id")
+        .join(offsets, on="file_id")
         .select(
             "batch",
             (F.col("_offset") + F.col("_rank")).cast("bigint").alias("seq"),

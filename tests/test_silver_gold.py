@@ -101,3 +101,19 @@ def test_results_ignore_partitioning(spark):
     a = gold.gold_aggregate(silver.silver_clean(feed, files))
     b = gold.gold_aggregate(silver.silver_clean(feed.repartition(13), files))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_append_batch_sequences_unknown_files_last(spark):
+    from riskbeam.operators import silver
+    from riskbeam.sources.tables import FEED_SCHEMA
+
+    # Made-up deliveries: files 8 and 9 are missing from the manifest, and
+    # line 2 of file 1 was delivered twice.
+    rows = [(f, l, 100 * f + l) + (None,) * 13 for f, l in [(1, 1), (1, 2), (2, 1), (9, 1), (9, 2), (8, 1), (1, 2)]]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    files = spark.createDataFrame(
+        [(1, "a", "x", dt.datetime(2026, 1, 1), 2, 1), (2, "a", "y", dt.datetime(2026, 3, 1), 1, 1)],
+        "file_id bigint, source_system string, file_name string, arrived_at timestamp, declared_rows bigint, schema_version int",
+    )
+    got = sorted((r.seq, r.batch, r.file_id, r.line_no) for r in silver.append_batch(feed, files).collect())
+    assert got == [(1, 1, 1, 1), (2, 1, 1, 2), (3, 1, 1, 2), (4, 2, 2, 1), (5, 2, 8, 1), (6, 2, 9, 1), (7, 2, 9, 2)]
