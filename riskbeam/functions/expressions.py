@@ -73,7 +73,7 @@ def parse_event_time(c: ColumnLike) -> Column:
     ``Z`` when no offset is given) and cast, which rejects out-of-range
     months, days, hours, minutes and seconds.
     """
-    text = F.trim(col(c))
+    text = F.regexp_replace(col(c), r"^\s+|\s+$", "")
     bare_date = F.length(text) == 10
     with_time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64))
     has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")

@@ -164,3 +164,15 @@ def test_enforce_schema_reports_extra_columns(spark):
         conform.enforce_schema(read_feed(spark, SMALL).drop("amount"), contract)
     allowed = conform.enforce_schema(read_feed(spark, SMALL).drop("amount"), contract, allow_missing=True)
     assert allowed.frame.where(F.col("amount").isNotNull()).count() == 0
+
+
+def test_kmeans_centers_are_member_means_on_gold(spark):
+    from riskbeam.operators import segments
+
+    gold = jobs.gold_aggregate(spark, SMALL)
+    model = segments.fit_segments(gold)
+    assigned = segments.assign(segments.scaled_points(gold, model), model).toPandas()
+    for j, center in enumerate(model.centers):
+        members = np.array(assigned.loc[assigned.segment_id == j, "scaled"].tolist())
+        assert len(members) > 0
+        assert np.allclose(members.mean(0), center, atol=1e-6)

@@ -16,6 +16,7 @@ def test_parse_event_time_forms(spark):
     cases = [
         ("2026-01-02 03:04:05", dt.datetime(2026, 1, 2, 3, 4, 5)),
         (" 2026-01-02T03:04:05Z ", dt.datetime(2026, 1, 2, 3, 4, 5)),
+        ("\t2026-01-02 03:04:05\n", dt.datetime(2026, 1, 2, 3, 4, 5)),
         ("2026-01-02T03:04:05+02:00", dt.datetime(2026, 1, 2, 1, 4, 5)),
         ("2026-01-02T03:04:05.25-01:30", dt.datetime(2026, 1, 2, 4, 34, 5, 250000)),
         ("2026-01-02", dt.datetime(2026, 1, 2)),
