@@ -225,3 +225,48 @@ def layer_quality(bronze: DataFrame, silver: DataFrame, gold: DataFrame, as_of:
         minutes_between(F.col("latest_event"), as_of_ts).alias("freshness_minutes"),
     )
 
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def velocity_recheck(silver: DataFrame) -> DataFrame:
+    """Recompute each transaction's 24-hour velocity from Silver event times.
+
+    recomputed_velocity counts the customer's other Silver transactions with
+    an event time in the 24 hours before this one (equal times excluded); it
+    is set beside the delivered velocity_24h. Rows without a readable event
+    time or customer are left out.
+
+    A window per customer would put a customer holding a large share of all
+    rows into one task. Instead the window runs per (customer, UTC event
+    day): every row is a query in its own day and a reference in its own
+    day and the next, so a day's partition holds at most two days of one
+    customer's rows and the 24-hour look-back never leaves it.
+    """
+    timed = silver.where(F.col("event_ts").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "transaction_id",
+        "customer_id",
+        "event_ts",
+        F.col("velocity_24h").alias("reported_velocity"),
+        F.unix_micros("event_ts").alias("_t"),
+        F.floor(F.unix_micros("event_ts") / F.lit(DAY_MICROS)).alias("_day"),
+    )
+    queries = timed.withColumn("_query", F.lit(True))
+    references = timed.select(
+        "transaction_id", "customer_id", "event_ts", "reported_velocity", "_t",
+        (F.col("_day") + 1).alias("_day"),
+    ).withColumn("_query", F.lit(False))
+    both = queries.unionByName(timed.withColumn("_query", F.lit(False))).unionByName(references)
+    look_back = (
+        Window.partitionBy("customer_id", "_day").orderBy("_t").rangeBetween(-DAY_MICROS, -1)
+    )
+    counted = both.withColumn("_prior", F.count_if(~F.col("_query")).over(look_back))
+    return counted.where(F.col("_query")).select(
+        "transaction_id",
+        "customer_id",
+        "event_ts",
+        "reported_velocity",
+        F.col("_prior").alias("recomputed_velocity"),
+        (F.col("reported_velocity") - F.col("_prior")).alias("difference"),
+    )

@@ -115,6 +115,11 @@ def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_checks.customer_count_approx(*_feed(spark, tables_dir))
 
 
+def velocity_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered against recomputed 24-hour velocity of every timed Silver row."""
+    return feed_checks.velocity_recheck(silver_table(spark, tables_dir))
+
+
 def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud and default label rates per transaction and per customer."""
     silver_rows = silver_table(spark, tables_dir)
