@@ -1,15 +1,13 @@
-"""Silver and Gold against their reference SQL, plus the hand-worked case."""
+"""Hand-worked cases for event-time parsing, Silver, Gold and batch sequencing."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from riskbeam.plans import jobs
 from tests.conftest import ODD
 
+
 def test_parse_event_time_forms(spark):
     from riskbeam.functions.expressions import parse_event_time
 
