@@ -52,6 +52,10 @@ def round_half_even(c: ColumnLike, digits: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
+# Characters trimmed from both ends of delivered text: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
 # Readable event times: a date, optionally followed by a space or 'T', a time
 # with optional fractional seconds, and an optional 'Z' or +-HH:MM offset.
 EVENT_TS_PATTERN = (
@@ -73,7 +77,7 @@ def parse_event_time(c: ColumnLike) -> Column:
     ``Z`` when no offset is given) and cast, which rejects out-of-range
     months, days, hours, minutes and seconds.
     """
-    text = F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    text = F.trim(col(c), F.lit(WHITE_SPACE))
     bare_date = F.length(text) == 10
     with_time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64))
     has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")

@@ -18,7 +18,7 @@ SELECT f0.* EXCLUDE (m),
                  ) AT TIME ZONE 'UTC'
        END AS event_time
 FROM (
-  SELECT *, regexp_extract(regexp_replace(event_ts, '^\s+|\s+$', '', 'g'),
+  SELECT *, regexp_extract(trim(event_ts, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)),
            '^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$',
            ['y', 'mo', 'd', 'h', 'mi', 's', 'fr', 'off']) AS m
   FROM txn_feed
