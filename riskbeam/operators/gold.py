@@ -104,6 +104,15 @@ def gold_aggregate(silver: DataFrame, amount_scale: int = 2, ratio_scale: int =
     return gold.withColumn("risk_score", score).select(*GOLD_COLUMNS)
 
 
+def gold_ordered(gold: DataFrame) -> DataFrame:
+    """Gold sorted by customer_id, for consumers that need a stable order.
+
+    Gold itself is unordered; sorting is a range-partitioned shuffle, so it is
+    applied only when asked for.
+    """
+    return gold.orderBy("customer_id")
+
+
 def top_risk_customers(gold: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest risk score, ties to the lower id.
 

@@ -1,0 +1,203 @@
+"""Seeded synthetic transactions for load tests of any size.
+
+Rows come from ``spark.range`` and every random draw is a function of
+(seed, row id, column), computed from a 64-bit hash. The table is therefore
+the same for a given seed however it is partitioned, and a billion-row table
+is generated by the cluster in parallel. The fraud and default labels are
+then set by the two labelling rules over the generated table's own
+quantiles.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskbeam.functions.expressions import round_half_even
+from riskbeam.operators import labels
+
+# Distributions of the generated columns:
+# amount and income are log-normal with these (mu, sigma) of the log,
+# age is uniform over 21..75, velocity_24h and late_payments are Poisson with
+# these rates, balance_ratio is Beta(2.2, 5.5), and event times are whole
+# minutes in the 90 days from 2026-01-01 00:00 UTC.
+AMOUNT_LOGNORMAL = (3.6, 1.05)
+INCOME_LOGNORMAL = (10.8, 0.65)
+AGE_RANGE = (21, 75)
+VELOCITY_RATE = 4.2
+LATE_PAYMENT_RATE = 0.55
+BALANCE_BETA = (2.2, 5.5)
+EVENT_START = "2026-01-01 00:00:00"
+EVENT_MINUTES = 90 * 24 * 60
+# Channel and country shares, in order.
+CHANNELS = [("card", 0.52), ("transfer", 0.25), ("cash", 0.08), ("mobile", 0.15)]
+COUNTRIES = [("US", 0.42), ("GB", 0.18), ("DE", 0.15), ("IN", 0.18), ("SG", 0.07)]
+# At least this many customers; otherwise about 12 transactions per customer.
+MIN_CUSTOMERS = 5000
+TRANSACTIONS_PER_CUSTOMER = 12
+# Points of the tabulated Beta inverse CDF used to draw balance ratios.
+BETA_TABLE_POINTS = 2049
+
+
+def uniform(seed: int, tag: int) -> Column:
+    """A uniform draw in (0, 1) from the hash of (seed, tag, row id)."""
+    h = F.xxhash64(F.lit(seed), F.lit(tag), F.col("id"))
+    bits = F.shiftrightunsigned(h, 11)  # 53 random bits
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
+
+
+def normal(seed: int, tag: int) -> Column:
+    """A standard normal draw by the Box-Muller transform of two uniforms."""
+    u1, u2 = uniform(seed, tag), uniform(seed, tag + 1)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def weighted_choice(u: Column, choices: list[tuple[str, float]]) -> Column:
+    result = F.lit(choices[-1][0])
+    cumulative = 0.0
+    branches = []
+    for value, weight in choices[:-1]:
+        cumulative += weight
+        branches.append((cumulative, value))
+    for bound, value in reversed(branches):
+        result = F.when(u < F.lit(bound), F.lit(value)).otherwise(result)
+    return result
+
+
+def poisson_cdf(rate: float, tail: float = 1e-15) -> list[float]:
+    """Cumulative Poisson probabilities until the tail is negligible."""
+    cdf, term, k = [], math.exp(-rate), 0
+    total = term
+    while 1 - total > tail and k < 1000:
+        cdf.append(total)
+        k += 1
+        term *= rate / k
+        total += term
+    cdf.append(total)
+    return cdf
+
+
+def poisson(u: Column, rate: float) -> Column:
+    """Poisson draw: the number of CDF entries below the uniform."""
+    cdf = F.array(*[F.lit(p) for p in poisson_cdf(rate)])
+    return F.size(F.filter(cdf, lambda p: p < u)).cast("bigint")
+
+
+def beta_quantiles(a: float, b: float, points: int = BETA_TABLE_POINTS) -> list[float]:
+    """Beta(a, b) inverse CDF at evenly spaced levels, by numeric integration."""
+    grid = 20_000
+    xs = [(i + 0.5) / grid for i in range(grid)]
+    density = [x ** (a - 1) * (1 - x) ** (b - 1) for x in xs]
+    total = sum(density)
+    cdf, running = [], 0.0
+    for d in density:
+        running += d / total
+        cdf.append(running)
+    quantiles, j = [], 0
+    for i in range(points):
+        level = i / (points - 1)
+        while j < grid - 1 and cdf[j] < level:
+            j += 1
+        quantiles.append(min(1.0, max(0.0, (j + 0.5) / grid)))
+    quantiles[0], quantiles[-1] = 0.0, 1.0
+    return quantiles
+
+
+def from_quantile_table(u: Column, table: list[float]) -> Column:
+    """Linear interpolation of a tabulated inverse CDF at level ``u``."""
+    values = F.array(*[F.lit(v) for v in table])
+    position = u * F.lit(len(table) - 1)
+    low = F.floor(position).cast("int")
+    fraction = position - low
+    lower = F.element_at(values, low + 1)
+    upper = F.element_at(values, F.least(low + 2, F.lit(len(table))))
+    return lower + fraction * (upper - lower)
+
+
+def synthetic_transactions(spark: SparkSession, n_rows: int = 100_000, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """A labelled transactions table of ``n_rows`` rows for ``seed``.
+
+    Columns follow the raw feed's transaction columns, with ``event_ts`` as
+    a timestamp. The fraud flag marks amounts above the table's 0.97
+    quantile with velocity of at least 10; the default label follows the
+    balance/late-payment and low-income/late-payment rules.
+    """
+    customers = max(MIN_CUSTOMERS, n_rows // TRANSACTIONS_PER_CUSTOMER)
+    ids = spark.range(1, n_rows + 1, numPartitions=partitions) if partitions else spark.range(1, n_rows + 1)
+    low_age, high_age = AGE_RANGE
+    mu_a, sigma_a = AMOUNT_LOGNORMAL
+    mu_i, sigma_i = INCOME_LOGNORMAL
+    rows = ids.select(
+        F.col("id").alias("transaction_id"),
+        (F.lit(1) + F.floor(uniform(seed, 1) * F.lit(customers))).cast("bigint").alias("customer_id"),
+        round_half_even(F.exp(F.lit(mu_a) + F.lit(sigma_a) * normal(seed, 2)), 2).alias("amount"),
+        round_half_even(F.exp(F.lit(mu_i) + F.lit(sigma_i) * normal(seed, 4)), 2).alias("income"),
+        (F.lit(low_age) + F.floor(uniform(seed, 6) * F.lit(high_age - low_age + 1))).cast("bigint").alias("age"),
+        weighted_choice(uniform(seed, 7), CHANNELS).alias("channel"),
+        weighted_choice(uniform(seed, 8), COUNTRIES).alias("country"),
+        poisson(uniform(seed, 9), VELOCITY_RATE).alias("velocity_24h"),
+        poisson(uniform(seed, 10), LATE_PAYMENT_RATE).alias("late_payments"),
+        from_quantile_table(uniform(seed, 11), beta_quantiles(*BALANCE_BETA)).alias("balance_ratio"),
+        F.timestamp_add(
+            "MINUTE", F.floor(uniform(seed, 12) * F.lit(EVENT_MINUTES)).cast("int"), F.lit(EVENT_START).cast("timestamp")
+        ).alias("event_ts"),
+    )
+    levels = labels.exact_quantiles(rows, "amount", [labels.FRAUD_AMOUNT_QUANTILE])
+    amount_q97 = levels[labels.FRAUD_AMOUNT_QUANTILE]
+    income_q15 = labels.exact_quantiles(rows, "income", [labels.DEFAULT_INCOME_QUANTILE])[labels.DEFAULT_INCOME_QUANTILE]
+    fraud = (F.col("amount") > F.lit(amount_q97)) & (F.col("velocity_24h") >= labels.FRAUD_MIN_VELOCITY)
+    default = (
+        (F.col("balance_ratio") > F.lit(labels.DEFAULT_BALANCE_RATIO)) & (F.col("late_payments") >= labels.DEFAULT_LATE_WITH_BALANCE)
+    ) | ((F.col("income") < F.lit(income_q15)) & (F.col("late_payments") >= labels.DEFAULT_LATE_WITH_INCOME))
+    return rows.select(
+        "transaction_id",
+        "customer_id",
+        "amount",
+        "income",
+        "age",
+        "channel",
+        "country",
+        "velocity_24h",
+        "late_payments",
+        round_half_even(F.col("balance_ratio"), 4).alias("balance_ratio"),
+        fraud.cast("bigint").alias("fraud_flag"),
+        default.cast("bigint").alias("default_label"),
+        "event_ts",
+    )
+
+
+def as_feed(transactions: DataFrame, lines_per_file: int = 500) -> tuple[DataFrame, DataFrame]:
+    """Deliver generated transactions as a feed and its file manifest.
+
+    Consecutive transactions fill files of ``lines_per_file`` lines; each file
+    arrives one hour after the previous one.
+    """
+    feed = transactions.select(
+        (F.floor((F.col("transaction_id") - 1) / F.lit(lines_per_file))).cast("bigint").alias("file_id"),
+        (F.pmod(F.col("transaction_id") - 1, F.lit(lines_per_file)) + 1).cast("bigint").alias("line_no"),
+        "transaction_id",
+        "customer_id",
+        "amount",
+        "income",
+        "age",
+        "channel",
+        "country",
+        "velocity_24h",
+        "late_payments",
+        "balance_ratio",
+        "fraud_flag",
+        "default_label",
+        F.date_format("event_ts", "yyyy-MM-dd HH:mm:ss").alias("event_ts"),
+        F.lit(None).cast("string").alias("memo"),
+    )
+    manifest = feed.groupBy("file_id").agg(F.count(F.lit(1)).alias("declared_rows")).select(
+        "file_id",
+        F.lit("load_test").alias("source_system"),
+        F.format_string("load-test/batch-%09d.parquet", F.col("file_id")).alias("file_name"),
+        F.timestamp_add("HOUR", F.col("file_id").cast("int"), F.lit(EVENT_START).cast("timestamp")).alias("arrived_at"),
+        "declared_rows",
+        F.lit(1).alias("schema_version"),
+    )
+    return feed, manifest

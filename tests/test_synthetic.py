@@ -1,0 +1,79 @@
+"""Generated load-test transactions, and the pipeline run over them."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from riskbeam.operators import classifier, gold, segments, silver
+from riskbeam.plans import modeling
+from riskbeam.sources import synthetic
+
+
+def test_generator_shape_and_independence_of_partitioning(spark):
+    a = synthetic.synthetic_transactions(spark, 1000, partitions=3)
+    b = synthetic.synthetic_transactions(spark, 1000, partitions=11)
+    assert a.count() == 1000
+    assert {"transaction_id", "customer_id", "fraud_flag", "default_label"} <= set(a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    other_seed = synthetic.synthetic_transactions(spark, 1000, seed=7)
+    assert other_seed.exceptAll(a).count() > 0
+
+
+def test_generated_distributions(spark):
+    rows = synthetic.synthetic_transactions(spark, 20_000).toPandas()
+    assert rows.customer_id.between(1, 5000).all()
+    assert rows.age.between(21, 75).all() and rows.age.nunique() == 55
+    assert abs(np.log(rows.amount).mean() - 3.6) < 0.05 and abs(np.log(rows.amount).std() - 1.05) < 0.05
+    assert abs(rows.velocity_24h.mean() - 4.2) < 0.1 and abs(rows.late_payments.mean() - 0.55) < 0.05
+    assert abs(rows.balance_ratio.mean() - 2.2 / 7.7) < 0.01 and rows.balance_ratio.between(0, 1).all()
+    shares = rows.channel.value_counts(normalize=True)
+    assert abs(shares["card"] - 0.52) < 0.02 and abs(shares["cash"] - 0.08) < 0.01
+    minutes = (rows.event_ts - rows.event_ts.min()).dt.total_seconds() / 60
+    assert (minutes == minutes.round()).all() and rows.event_ts.max() < np.datetime64("2026-04-01")
+
+
+def test_generated_labels_follow_the_rules(spark):
+    rows = synthetic.synthetic_transactions(spark, 5000).toPandas()
+    q97 = np.quantile(rows.amount, 0.97)
+    q15 = np.quantile(rows.income, 0.15)
+    fraud = ((rows.amount > q97) & (rows.velocity_24h >= 10)).astype(int)
+    assert (fraud == rows.fraud_flag).all()
+    low_income = (rows.income < q15) & (rows.late_payments >= 3)
+    # The balance rule is applied before balance_ratio is rounded to 4 places.
+    assert (rows.default_label[low_income] == 1).all()
+    assert (rows.default_label[(rows.balance_ratio > 0.6601) & (rows.late_payments >= 2)] == 1).all()
+
+
+def test_silver_on_generated_rows_with_a_replayed_line(spark):
+    feed, files = synthetic.as_feed(synthetic.synthetic_transactions(spark, 100))
+    replayed = feed.unionByName(feed.where(F.col("transaction_id") == 1))
+    cleaned = silver.silver_clean(replayed, files)
+    assert cleaned.count() == 100
+    assert cleaned.select("transaction_id").distinct().count() == 100
+    assert "amount_to_income" in cleaned.columns
+    assert cleaned.where(F.col("amount") < 0).count() == 0
+
+
+def test_gold_on_generated_rows(spark):
+    feed, files = synthetic.as_feed(synthetic.synthetic_transactions(spark, 2000))
+    rows = gold.gold_aggregate(silver.silver_clean(feed, files))
+    assert rows.count() == rows.select("customer_id").distinct().count()
+    assert rows.where(~F.col("risk_score").between(0, 100)).count() == 0
+
+
+def test_models_on_generated_rows(spark):
+    feed, files = synthetic.as_feed(synthetic.synthetic_transactions(spark, 4000))
+    rows = gold.gold_aggregate(silver.silver_clean(feed, files)).persist()
+    metrics, _ = classifier.train_risk_model(rows)
+    m = metrics.first()
+    for value in (m.precision, m.recall):
+        assert 0 <= value <= 1
+    assert m.auc_roc is None or 0 <= m.auc_roc <= 1
+    assert m.test_rows == math.ceil(rows.count() / 4)
+    _, segmentation, model = modeling.segment_customers(spark, rows)
+    score = segmentation.first()
+    assert score.clusters == 4 and -1 <= score.silhouette_score <= 1
+    assert model.k == 4 and len(segments.FEATURES) == 9
