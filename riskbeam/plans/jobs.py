@@ -394,4 +394,4 @@ def publish_scores(
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write Bronze, Silver and Gold of the feed and report each layer."""
     feed, files = _feed(spark, tables_dir)
-    return medallion.medallion_run(spark, feed, files, job_dir(spark, "medallion", "layers"))
+    return medallion.medallion_run(spark, feed, files, job_dir(spark, "medallion"))

@@ -1,14 +1,19 @@
-"""Bronze, Silver and Gold as written tables.
+"""Bronze, Silver and Gold as written tables, and versioned score publication.
 
-Each layer is written with overwrite semantics and the next layer reads what
-was just written, so a layer's table is the exact input of the next and a
-failure part-way leaves earlier layers readable. Reading the written layer
-also cuts the lineage: Gold does not recompute Silver from the raw feed.
+Each layer is written and the next layer reads what was just written, so a
+layer's table is the exact input of the next and a failure part-way leaves
+earlier layers readable. Reading the written layer also cuts the lineage:
+Gold does not recompute Silver from the raw feed.
+
+Nothing here deletes earlier output. A run writes its layers to a folder of
+its own; score versions are an append-only log in which the newest
+publication of a version is the current one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +24,18 @@ from riskbeam.sources.tables import FEED_SCHEMA
 
 
 def write_layer(frame: DataFrame, path: str) -> DataFrame:
-    """Write one layer as Parquet, replacing earlier output, and read it back."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write one layer as Parquet to a new location and read it back."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def medallion_run(spark: SparkSession, feed: DataFrame, feed_files: DataFrame, out_dir: str) -> DataFrame:
     """Write Bronze, Silver and Gold under ``out_dir``; one row per layer.
 
-    Returns (layer, path, rows) with each layer's row count read from the
-    written table.
+    ``out_dir`` is a new folder for this run; the run's layers supersede
+    those of earlier runs, which stay readable in their own folders. Returns
+    (layer, path, rows) with each layer's row count read from the written
+    table.
     """
     paths = {layer: os.path.join(out_dir, layer) for layer in ("bronze", "silver", "gold")}
     bronze = write_layer(feed.select(*[f.name for f in FEED_SCHEMA.fields]), paths["bronze"])
@@ -50,21 +57,30 @@ def publish_scores(
 ) -> DataFrame:
     """Publish one version of scores; returns the published rows of that version.
 
-    The versioned table is partitioned by model_version and written with
-    dynamic partition overwrite, so publishing a version replaces only that
-    version. Rows breaking the serving rules go to a rejects table with their
-    reasons. When a JDBC URL is given, the version is also loaded into the
-    serving table by truncate-and-insert, which keeps the table definition.
+    The versioned table under ``out_dir`` is partitioned by model_version and
+    only ever appended to. Every publication carries its own id and time,
+    and a version reads as its newest publication, so publishing a version
+    again replaces only that version for readers and other versions stay.
+    Rows breaking the serving rules go to a rejects table with their reasons.
+    When a JDBC URL is given, the version is also loaded into the serving
+    table by truncate-and-insert, which keeps the table definition.
     """
     rows = serving.serving_input(gold_rows, model_version, scored_at, segments)
     published, rejects = serving.split_publishable(rows)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    publication = [F.lit(uuid.uuid4().hex).alias("publication"), F.current_timestamp().alias("published_at")]
     versions_path = os.path.join(out_dir, "score_versions")
-    published.write.mode("overwrite").partitionBy("model_version").parquet(versions_path)
-    rejects.withColumn("model_version", F.lit(model_version)).write.mode("overwrite").partitionBy(
+    published.select("*", *publication).write.mode("append").partitionBy("model_version").parquet(versions_path)
+    rejects.select("*", F.lit(model_version).alias("model_version"), *publication).write.mode("append").partitionBy(
         "model_version"
     ).parquet(os.path.join(out_dir, "score_rejects"))
-    stored = spark.read.parquet(versions_path).where(F.col("model_version") == model_version)
+    stored = current_versions(spark, versions_path).where(F.col("model_version") == model_version)
     if serving_url:
-        jdbc.write_table(stored.select(*serving.SERVING_NAMES), serving_url, properties=serving_properties, keep_definition=True)
-    return stored.select(*serving.SERVING_NAMES)
+        jdbc.write_table(stored, serving_url, properties=serving_properties, keep_definition=True)
+    return stored
+
+
+def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
+    """Each published version's rows from its newest publication."""
+    log = spark.read.parquet(versions_path)
+    newest = log.groupBy("model_version").agg(F.max_by("publication", "published_at").alias("publication"))
+    return log.join(newest, on=["model_version", "publication"], how="left_semi").select(*serving.SERVING_NAMES)

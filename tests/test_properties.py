@@ -140,10 +140,12 @@ def test_medallion_run_counts_and_rerun(spark):
     assert first["silver"][1] == len(sql_rows(SMALL, reference_sql("silver_clean")))
     assert first["gold"][1] == len(sql_rows(SMALL, reference_sql("gold_aggregate")))
     second = {r.layer: (r.path, r.rows) for r in jobs.medallion_run(spark, SMALL).collect()}
-    assert first == second
-    gold_table = spark.read.parquet(second["gold"][0])
+    assert {k: v[1] for k, v in first.items()} == {k: v[1] for k, v in second.items()}
+    for layer in ("bronze", "silver", "gold"):
+        a, b = spark.read.parquet(first[layer][0]), spark.read.parquet(second[layer][0])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     expected = jobs.gold_aggregate(spark, SMALL)
-    assert gold_table.exceptAll(expected).count() == 0
+    assert spark.read.parquet(second["gold"][0]).exceptAll(expected).count() == 0
 
 
 def test_silhouette_sample_equals_exact_when_all_points_fit(spark):
