@@ -113,6 +113,82 @@ def gold_ordered(gold: DataFrame) -> DataFrame:
     return gold.orderBy("customer_id")
 
 
+def gold_partials(silver: DataFrame, amount_scale: int = 2, ratio_scale: int = 4) -> DataFrame:
+    """Mergeable per-customer state of the Gold aggregates (all but medians).
+
+    Counts, exact decimal sums and the label maximum combine by sum and max,
+    so partials of separate batches merge into exactly the aggregates of
+    all their rows.
+    """
+    return (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count("transaction_id").alias("n_transactions"),
+            F.sum(F.col("amount").cast(f"decimal(20,{amount_scale})")).alias("sum_amount"),
+            F.count("amount").alias("n_amount"),
+            F.sum("velocity_24h").alias("sum_velocity"),
+            F.count("velocity_24h").alias("n_velocity"),
+            F.sum("late_payments").alias("sum_late"),
+            F.sum(F.col("balance_ratio").cast(f"decimal(20,{ratio_scale})")).alias("sum_balance"),
+            F.count("balance_ratio").alias("n_balance"),
+            F.sum("fraud_flag").alias("sum_fraud"),
+            F.count("fraud_flag").alias("n_fraud"),
+            F.max("default_label").alias("max_default"),
+        )
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial rows of the same customer (sums add, maxima take the max)."""
+    sums = [c for c in partials.columns if c not in ("customer_id", "max_default")]
+    return partials.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("max_default").alias("max_default")
+    )
+
+
+def value_counts(silver: DataFrame, column: str) -> DataFrame:
+    """(customer_id, value, n): how often each non-null value occurs per customer."""
+    return (
+        silver.where(F.col("customer_id").isNotNull() & F.col(column).isNotNull())
+        .groupBy("customer_id", F.col(column).cast("double").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def median_from_counts(counts: DataFrame, name: str) -> DataFrame:
+    """Exact per-customer median from (customer_id, value, n) rows."""
+    return counts.groupBy("customer_id", "value").agg(F.sum("n").alias("n")).groupBy("customer_id").agg(
+        F.percentile("value", 0.5, F.col("n")).cast("double").alias(name)
+    )
+
+
+def gold_from_partials(partials: DataFrame, income_counts: DataFrame, age_counts: DataFrame) -> DataFrame:
+    """Gold rows from merged partials and value counts; equal to gold_aggregate."""
+    merged = merge_partials(partials)
+    rows = merged.select(
+        "customer_id",
+        F.col("n_transactions").cast("bigint").alias("transaction_count"),
+        F.coalesce(F.col("sum_amount").cast("double"), F.lit(0.0)).alias("total_amount"),
+        (F.col("sum_amount").cast("double") / F.col("n_amount")).alias("avg_amount"),
+        (F.col("sum_velocity").cast("double") / F.col("n_velocity")).alias("avg_velocity_24h"),
+        F.coalesce(F.col("sum_late"), F.lit(0)).cast("bigint").alias("late_payment_count"),
+        (F.col("sum_balance").cast("double") / F.col("n_balance")).alias("avg_balance_ratio"),
+        (F.col("sum_fraud").cast("double") / F.col("n_fraud")).alias("fraud_rate"),
+        F.col("max_default").alias("default_label"),
+    )
+    rows = rows.join(median_from_counts(income_counts, "income"), on="customer_id", how="left")
+    rows = rows.join(median_from_counts(age_counts, "age"), on="customer_id", how="left")
+    score = risk_score(
+        F.col("avg_balance_ratio"),
+        F.col("fraud_rate"),
+        F.col("late_payment_count"),
+        F.col("transaction_count"),
+        F.col("avg_velocity_24h"),
+    )
+    return rows.withColumn("risk_score", score).select(*GOLD_COLUMNS)
+
+
 def top_risk_customers(gold: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest risk score, ties to the lower id.
 

@@ -116,3 +116,19 @@ def test_append_batch_sequences_unknown_files_last(spark):
     )
     got = sorted((r.seq, r.batch, r.file_id, r.line_no) for r in silver.append_batch(feed, files).collect())
     assert got == [(1, 1, 1, 1), (2, 1, 1, 2), (3, 1, 1, 2), (4, 2, 2, 1), (5, 2, 8, 1), (6, 2, 9, 1), (7, 2, 9, 2)]
+
+
+def test_gold_from_merged_partials_equals_gold(spark):
+    from pyspark.sql import functions as F
+
+    from riskbeam.operators import gold, silver
+    from riskbeam.sources.tables import read_feed, read_feed_files
+
+    rows = silver.silver_clean(read_feed(spark, ODD), read_feed_files(spark, ODD))
+    halves = [rows.where(F.col("transaction_id") % 2 == 0), rows.where((F.col("transaction_id") % 2 != 0) | F.col("transaction_id").isNull())]
+    partials = halves[0].transform(gold.gold_partials).unionByName(halves[1].transform(gold.gold_partials))
+    incomes = gold.value_counts(halves[0], "income").unionByName(gold.value_counts(halves[1], "income"))
+    ages = gold.value_counts(halves[0], "age").unionByName(gold.value_counts(halves[1], "age"))
+    merged = gold.gold_from_partials(partials, incomes, ages)
+    direct = gold.gold_aggregate(rows)
+    assert merged.exceptAll(direct).count() == 0 and direct.exceptAll(merged).count() == 0
