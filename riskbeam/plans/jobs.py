@@ -7,6 +7,8 @@ caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,8 +231,10 @@ def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serving table after merging every released version."""
-    return scores.serving_upsert(_effective(spark, tables_dir))
+    """Serving table after merging every released version, applied in time order."""
+    effective = _effective(spark, tables_dir)
+    released = effective.where(~F.col("model_version").endswith(scores.CANDIDATE_SUFFIX))
+    return modeling.upsert_serving(spark, released, job_dir(spark, "serving_upsert"))
 
 
 def serving_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,8 +291,15 @@ def default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Holdout precision, recall, ROC area and split sizes of the forest."""
+    """Holdout precision, recall, ROC area and split sizes of the forest.
+
+    The metrics are also appended to the shared metrics log under a new run
+    id, and the fitted model is kept at ``model_path`` when one is given.
+    """
     metrics, _ = classifier.train_risk_model(_gold_once(spark, tables_dir), model_path=model_path)
+    metrics = materialize(spark, metrics)
+    run_id = f"train-{uuid.uuid4().hex[:12]}"
+    modeling.append_metrics(spark, modeling.long_metrics(run_id, "classifier", metrics), modeling.metrics_root(spark))
     return metrics
 
 
@@ -301,6 +312,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four centroids of the standardized Gold features, best of ten starts."""
     gold_rows = _gold_once(spark, tables_dir)
     model = segments.fit_segments(gold_rows)
+    modeling.segmentation_model(model).write().save(job_dir(spark, "kmeans_fit"))
     return segments.centroid_table(spark, segments.scaled_points(gold_rows, model), model)
 
 

@@ -178,3 +178,23 @@ def test_kmeans_centers_are_member_means_on_gold(spark):
         members = np.array(assigned.loc[assigned.segment_id == j, "scaled"].tolist())
         assert len(members) > 0
         assert np.allclose(members.mean(0), center, atol=1e-6)
+
+
+def test_serving_upsert_merges_versions_in_order_and_is_idempotent(spark):
+    import tempfile
+
+    from riskbeam.operators import scores
+    from riskbeam.plans import modeling
+    from riskbeam.sources.tables import read_score_log
+
+    effective = scores.effective_scores(read_score_log(spark, ODD))
+    released = effective.where(~F.col("model_version").endswith("-rc"))
+    root = tempfile.mkdtemp(prefix="serving-", dir="/tmp")
+    versions = sorted(r.model_version for r in released.select("model_version").distinct().collect())
+    for version in versions:
+        modeling.upsert_serving(spark, released.where(F.col("model_version") == version), root)
+    stepwise = modeling.upsert_serving(spark, released.limit(0), root)
+    expected = scores.serving_upsert(effective)
+    assert stepwise.exceptAll(expected).count() == 0 and expected.exceptAll(stepwise).count() == 0
+    again = modeling.upsert_serving(spark, released, root)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
