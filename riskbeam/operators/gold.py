@@ -1,10 +1,10 @@
 """Silver to Gold: one row per customer with features and the risk score.
 
-All aggregates of a customer come from one ``groupBy``, so the plan has a
-single shuffle on customer_id with map-side partial aggregation. That keeps a
+All aggregates but the income median come from one ``groupBy``, with one
+shuffle on customer_id with map-side partial aggregation. That keeps a
 customer that holds a large share of all rows (a settlement account) from
-overloading one task: each map task sends one partial row per customer,
-and the exact medians carry only the distinct values seen per task.
+overloading one task: each map task sends one partial row per customer.
+Exact income medians come from a separate distributed selection.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import clip_lower, clip_upper, round_half_even
+from riskbeam.operators.medians import exact_medians
 
 GOLD_COLUMNS = [
     "customer_id",
@@ -74,13 +75,17 @@ def gold_aggregate(silver: DataFrame, amount_scale: int = 2, ratio_scale: int =
     """Aggregate Silver to one row per customer_id and append the risk score.
 
     ``amount_scale`` and ``ratio_scale`` are the decimal places of amounts and
-    balance ratios in the feed; sums are exact at those scales.
+    balance ratios in the feed; sums are exact at those scales. The median
+    age comes from Spark's exact median, whose buffer holds a customer's
+    distinct ages (a small, bounded domain); the median income, whose
+    distinct values are unbounded, comes from :func:`exact_medians`, which
+    never gathers one customer's values in one task.
     """
     amount_sum, amount_mean = exact_mean("amount", amount_scale)
     _, balance_mean = exact_mean("balance_ratio", ratio_scale)
+    customers = silver.where(F.col("customer_id").isNotNull())
     gold = (
-        silver.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        customers.groupBy("customer_id")
         .agg(
             F.count("transaction_id").alias("transaction_count"),
             F.coalesce(amount_sum.cast("double"), F.lit(0.0)).alias("total_amount"),
@@ -90,9 +95,9 @@ def gold_aggregate(silver: DataFrame, amount_scale: int = 2, ratio_scale: int =
             balance_mean.alias("avg_balance_ratio"),
             (F.sum("fraud_flag").cast("double") / F.count("fraud_flag")).alias("fraud_rate"),
             F.max("default_label").alias("default_label"),
-            F.median("income").cast("double").alias("income"),
             F.median("age").cast("double").alias("age"),
         )
+        .join(exact_medians(customers, "customer_id", "income", "income"), on="customer_id", how="left")
     )
     score = risk_score(
         F.col("avg_balance_ratio"),
@@ -177,7 +182,8 @@ def gold_from_partials(partials: DataFrame, income_counts: DataFrame, age_counts
         (F.col("sum_fraud").cast("double") / F.col("n_fraud")).alias("fraud_rate"),
         F.col("max_default").alias("default_label"),
     )
-    rows = rows.join(median_from_counts(income_counts, "income"), on="customer_id", how="left")
+    incomes = exact_medians(income_counts, "customer_id", "value", "income", weight="n")
+    rows = rows.join(incomes, on="customer_id", how="left")
     rows = rows.join(median_from_counts(age_counts, "age"), on="customer_id", how="left")
     score = risk_score(
         F.col("avg_balance_ratio"),

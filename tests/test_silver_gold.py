@@ -132,3 +132,25 @@ def test_gold_from_merged_partials_equals_gold(spark):
     merged = gold.gold_from_partials(partials, incomes, ages)
     direct = gold.gold_aggregate(rows)
     assert merged.exceptAll(direct).count() == 0 and direct.exceptAll(merged).count() == 0
+
+
+def test_exact_medians_match_spark_median_on_a_hot_key(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from riskbeam.operators.medians import exact_medians
+
+    # Made-up values: key 1 is hot, with many distinct values and a far
+    # outlier that squeezes almost everything into one value bucket.
+    rng = np.random.default_rng(0)
+    rows = [(1, float(v)) for v in rng.normal(size=5000)] + [(1, 1e9), (1, None)]
+    rows += [(2, float(v)) for v in rng.integers(0, 5, 12)] + [(3, 7.0), (4, None), (None, 1.0)]
+    frame = spark.createDataFrame(rows, "k bigint, x double")
+    got = exact_medians(frame, "k", "x", "m", buckets=16)
+    expected = frame.where(F.col("k").isNotNull()).groupBy("k").agg(F.median("x").alias("m")).where(F.col("m").isNotNull())
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    weighted = exact_medians(
+        spark.createDataFrame([(1, 1.0, 3), (1, 5.0, 1), (2, 2.0, 2), (2, 4.0, 2)], "k bigint, v double, n bigint"),
+        "k", "v", "m", weight="n",
+    )
+    assert sorted(tuple(r) for r in weighted.collect()) == [(1, 1.0), (2, 3.0)]
