@@ -198,3 +198,33 @@ def test_serving_upsert_merges_versions_in_order_and_is_idempotent(spark):
     assert stepwise.exceptAll(expected).count() == 0 and expected.exceptAll(stepwise).count() == 0
     again = modeling.upsert_serving(spark, released, root)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_publication_rejects_rule_breakers_and_replaces_only_its_version(spark):
+    import tempfile
+
+    from riskbeam.plans import medallion
+
+    # Made-up Gold rows: customer 2 has an amount too large for decimal(18,2),
+    # customer 3 a missing income; customer 1 is valid.
+    gold = spark.createDataFrame(
+        [
+            (1, 3, 30.0, 10.0, 2.0, 0, 0.25, 0.0, 0, 50000.0, 40.0, 12.5),
+            (2, 1, 1e17, 1e17, 1.0, 0, 0.1, 0.0, 0, 40000.0, 30.0, 8.0),
+            (3, 2, 20.0, 10.0, 3.0, 1, 0.5, 0.0, 1, None, 50.0, 20.0),
+        ],
+        "customer_id bigint, transaction_count bigint, total_amount double, avg_amount double, "
+        "avg_velocity_24h double, late_payment_count bigint, avg_balance_ratio double, fraud_rate double, "
+        "default_label bigint, income double, age double, risk_score double",
+    )
+    segments = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "customer_id bigint, segment_id int")
+    out = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
+    first = medallion.publish_scores(spark, gold, segments, "v1", "2026-04-01 00:00:00", out)
+    assert [r.customer_id for r in first.collect()] == [1]
+    rejects = {r.customer_id: r.reasons for r in spark.read.parquet(f"{out}/score_rejects").collect()}
+    assert rejects == {2: ["range:avg_amount", "range:total_amount"], 3: ["not_null:income"]}
+    medallion.publish_scores(spark, gold.where("customer_id = 1"), segments, "v2", "2026-04-02 00:00:00", out)
+    again = medallion.publish_scores(spark, gold.where("customer_id = 1").withColumn("risk_score", F.lit(99.0)), segments, "v1", "2026-04-03 00:00:00", out)
+    assert [float(r.risk_score) for r in again.collect()] == [99.0]
+    current = medallion.current_versions(spark, f"{out}/score_versions")
+    assert sorted((r.model_version, float(r.risk_score)) for r in current.collect()) == [("v1", 99.0), ("v2", 12.5)]
