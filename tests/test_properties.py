@@ -228,3 +228,25 @@ def test_publication_rejects_rule_breakers_and_replaces_only_its_version(spark):
     assert [float(r.risk_score) for r in again.collect()] == [99.0]
     current = medallion.current_versions(spark, f"{out}/score_versions")
     assert sorted((r.model_version, float(r.risk_score)) for r in current.collect()) == [("v1", 99.0), ("v2", 12.5)]
+
+
+def test_conform_turns_bad_values_null_and_can_keep_extras(spark):
+    from riskbeam.operators import conform
+
+    contract = [
+        conform.ContractColumn("age", "bigint"),
+        conform.ContractColumn("amount", "decimal", precision=6, scale=2),
+        conform.ContractColumn("event_ts", "timestamp_ntz"),
+        conform.ContractColumn("model_version", "string", max_length=3),
+    ]
+    # Made-up delivered text: one readable row and one with every value broken.
+    rows = spark.createDataFrame(
+        [("41", "12.5", "2026-01-02T03:04:05+01:00", "v1", "x"), ("abc", "123456.78", "31/02/2026", "v100", "y")],
+        "age string, amount string, event_ts string, model_version string, note string",
+    )
+    result = conform.enforce_schema(rows, contract, allow_extra=True)
+    assert result.extra_columns == ["note"] and result.missing_columns == []
+    good, bad = sorted(result.frame.collect(), key=lambda r: r.note)
+    assert (good.age, float(good.amount), good.event_ts.hour, good.model_version) == (41, 12.5, 2, "v1")
+    assert (bad.age, bad.amount, bad.event_ts, bad.model_version) == (None, None, None, None)
+    assert result.frame.columns == ["age", "amount", "event_ts", "model_version", "note"]
