@@ -153,3 +153,28 @@ def test_forest_learns_planted_default_signal(spark):
     importance = classifier.feature_importance(spark, fit).collect()
     assert abs(sum(r.importance for r in importance) - 1) < 1e-9
     assert min(importance, key=lambda r: r.rank).feature == "late_payment_count"
+
+
+def test_saved_models_reload_to_identical_scores(spark):
+    import tempfile
+
+    from pyspark.ml import PipelineModel
+
+    from riskbeam.plans import modeling
+    from riskbeam.sources import synthetic
+
+    from riskbeam.operators import gold as gold_ops, silver
+
+    feed, files = synthetic.as_feed(synthetic.synthetic_transactions(spark, 3000))
+    rows = gold_ops.gold_aggregate(silver.silver_clean(feed, files)).persist()
+    fit = classifier.forest_fit(rows, num_trees=10)
+    model = segments.fit_segments(rows, starts=2)
+    folder = tempfile.mkdtemp(prefix="models-", dir="/tmp")
+    fit.model.write().save(f"{folder}/forest")
+    modeling.segmentation_model(model).write().save(f"{folder}/segments")
+    before = classifier.class1_probability(fit.model, rows).select("customer_id", "probability")
+    after = classifier.class1_probability(PipelineModel.load(f"{folder}/forest"), rows).select("customer_id", "probability")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assigned = segments.assign(segments.scaled_points(rows, model), model).select("customer_id", "segment_id")
+    reloaded = PipelineModel.load(f"{folder}/segments").transform(rows).select("customer_id", "segment_id")
+    assert assigned.exceptAll(reloaded).count() == 0 and reloaded.exceptAll(assigned).count() == 0
