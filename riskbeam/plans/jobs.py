@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
-from riskbeam.operators import classifier, conform, evaluation, features, feed_checks, gold, labels, scores, segments, serving, silver
+from riskbeam.operators import classifier, conform, evaluation, features, feed_quality, gold, labels, scores, segments, serving, silver
 from riskbeam.plans import medallion, modeling
 from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
@@ -93,46 +93,46 @@ def customer_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids whose delivered copies disagree, and the differing fields."""
     use_utc(spark)
-    return feed_checks.duplicate_conflicts(read_feed(spark, tables_dir))
+    return feed_quality.duplicate_conflicts(read_feed(spark, tables_dir))
 
 
 def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared versus received lines for every delivered file."""
-    return feed_checks.feed_reconciliation(*_feed(spark, tables_dir))
+    return feed_quality.feed_reconciliation(*_feed(spark, tables_dir))
 
 
 def replayed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File names delivered more than once."""
     use_utc(spark)
-    return feed_checks.replayed_files(read_feed_files(spark, tables_dir))
+    return feed_quality.replayed_files(read_feed_files(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows arriving more than a day after their event, per source and event day."""
-    return feed_checks.late_arrivals(*_feed(spark, tables_dir))
+    return feed_quality.late_arrivals(*_feed(spark, tables_dir))
 
 
 def customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct customers per source system and overall."""
-    return feed_checks.customer_count_approx(*_feed(spark, tables_dir))
+    return feed_quality.customer_count_approx(*_feed(spark, tables_dir))
 
 
 def velocity_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered against recomputed 24-hour velocity of every timed Silver row."""
-    return feed_checks.velocity_recheck(silver_table(spark, tables_dir))
+    return feed_quality.velocity_recheck(silver_table(spark, tables_dir))
 
 
 def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud and default label rates per transaction and per customer."""
     silver_rows = silver_table(spark, tables_dir)
-    return feed_checks.label_prevalence(silver_rows, gold.gold_aggregate(silver_rows))
+    return feed_quality.label_prevalence(silver_rows, gold.gold_aggregate(silver_rows))
 
 
 def layer_quality(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows, retention and freshness of the Bronze, Silver and Gold layers."""
     bronze, files = _feed(spark, tables_dir)
     silver_rows = silver.silver_clean(bronze, files)
-    return feed_checks.layer_quality(bronze, silver_rows, gold.gold_aggregate(silver_rows), as_of)
+    return feed_quality.layer_quality(bronze, silver_rows, gold.gold_aggregate(silver_rows), as_of)
 
 
 def global_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
