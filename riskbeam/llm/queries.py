@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbeam.llm import hash_tree, mixing, packing, simhash, token_files
-from riskbeam.llm.tables import numbered
+from riskbeam.llm import (
+    hash_tree,
+    lexicon_fingerprints,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+)
+from riskbeam.llm import personal_data as pii
+from riskbeam.llm.labels import is_held_out
+from riskbeam.llm.tables import numbered, stored
 from riskbeam.llm.tokens import vocabulary_path
 from riskbeam.session import job_dir
 from riskbeam.sources.tables import read_table
@@ -69,3 +81,97 @@ def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 4096 tokens."""
     return packing.pack_documents(documents_of(spark, tables_dir), vocabulary_path(), 4096, with_ids=False).drop("ids")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good; 0.3 and more counts as good."""
+    scores = quality.score_quality(documents_of(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+    return scores.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; 0.5 and more counts as toxic."""
+    documents = documents_of(spark, tables_dir)
+    model = toxicity.fit_toxicity(documents, read_table(spark, tables_dir, "labels"))
+    scores = documents.select("doc_id", toxicity.toxicity_column("text", model).alias("score"))
+    return scores.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document's plain identifiers, a hash of where they stand, and all spans found."""
+    found = documents_of(spark, tables_dir).select("doc_id", pii.spans_column("text").alias("spans"))
+    plain = F.filter("spans", lambda s: s.plain)
+    count = lambda kind: F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long")
+    place = lambda s: F.concat_ws(":", s.kind, s.start, s.end)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(F.array_join(F.transform(plain, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+    )
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document as it is and with its last third replaced, and how alike they are.
+
+    The new ending is the beginning of the next document in descending id order.
+    Rows with equal id and text are one document here; each gets its result.
+    """
+    key = ["doc_id", "text_hash"]
+    rows = documents_of(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    texts = rows.dropDuplicates(key)
+    sizes = rows.select(*key, F.length("text").alias("n_chars")).distinct()
+    order = numbered(sizes, [F.col("doc_id").desc_nulls_last(), F.col("text_hash")], "position")
+    following = order.select(F.col("doc_id").alias("next_id"), F.col("text_hash").alias("next_hash"), F.col("position").alias("at"))
+    pairs = stored(
+        order.join(following, F.col("at") == F.pmod(F.col("position") + 1, F.lit(max(1, order.count())))).drop("at", "position"),
+        "next-documents",
+    )
+    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    heads = (
+        pairs.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"})
+        .join(texts, same("next_id", "doc_id") & (F.col("next_hash") == F.col("text_hash")))
+        .select("of_id", "of_hash", "next_id", "next_hash", F.left("text", F.floor(F.col("n_chars") / 3).cast("int")).alias("head"))
+    )
+    length = F.length("text")
+    kept = F.left("text", length - F.floor(length / 3).cast("int"))
+    both = stored(
+        texts.join(heads, same("doc_id", "of_id") & (F.col("text_hash") == F.col("of_hash"))).select(
+            *key, "next_id", "next_hash", length.cast("long").alias("n_chars"), "text", F.concat(kept, "head").alias("edited")
+        ),
+        "edited-documents",
+    )
+    lexicon = stored(lexicon_fingerprints.band_lexicon(both.select("text")), "lexicon")
+    marks = stored(lexicon_fingerprints.fingerprints(both.select(*key, "text"), lexicon, key), "text-marks")
+    edited = both.select(*key, F.col("edited").alias("text"))
+    edited_marks = lexicon_fingerprints.fingerprints(edited, lexicon, key).select(
+        F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.col("marks").alias("edited_marks")
+    )
+    next_marks = marks.select(F.col("doc_id").alias("at_id"), F.col("text_hash").alias("at_hash"), F.col("marks").alias("next_marks"))
+    result = (
+        both.select(*key, "next_id", "next_hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+        .join(marks.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"}), same("doc_id", "own_id") & (F.col("text_hash") == F.col("own_hash")))
+        .join(edited_marks, same("doc_id", "of_id") & (F.col("text_hash") == F.col("of_hash")))
+        .join(next_marks, same("next_id", "at_id") & (F.col("next_hash") == F.col("at_hash")))
+        .select(
+            F.col("doc_id").alias("found_id"),
+            F.col("text_hash").alias("found_hash"),
+            "n_chars",
+            "edited_sha256",
+            F.array_join("marks", "").alias("fingerprint"),
+            F.array_join("edited_marks", "").alias("edited_fingerprint"),
+            lexicon_fingerprints.likeness("marks", "edited_marks").alias("near_edited"),
+            lexicon_fingerprints.likeness("marks", "next_marks").alias("near_next"),
+        )
+    )
+    return (
+        rows.select(*key)
+        .join(result, same("doc_id", "found_id") & (F.col("text_hash") == F.col("found_hash")))
+        .drop("text_hash", "found_id", "found_hash")
+    )
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest other vectors by cosine of every vector whose id is divisible by 50."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
