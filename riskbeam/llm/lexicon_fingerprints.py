@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.llm.tables import stored
-
 #: Subsets per level. At level n, a subset holds one in 2**n terms, but at most one in SUBSETS.
 SUBSETS = 64
 #: Terms are separated by ASCII white space and punctuation.
@@ -43,33 +41,40 @@ def band_lexicon(texts: DataFrame, rarest: float = 0.001, commonest: float = 0.0
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """Each text's fingerprint: an array of level, subset and hash in hex, sorted.
+    """Each text's fingerprint as ``marks``: level, subset and hash in hex, sorted.
 
     Args:
-        texts: ``keys``, which identify a row, and ``text``.
+        texts: ``keys``, which identify a text, and ``text``. Where the rows lie
+            together by some of the keys already, nothing is shuffled.
         lexicon: ``term`` hashes; its size is bounded, so it is broadcast.
 
     A text without terms of the lexicon has one hash of all its terms instead.
     """
-    terms = distinct_terms("text")
-    listed = texts.select(*keys, terms.alias("terms")).withColumn("level", F.floor(F.log2(F.size("terms") + 1.0)).cast("int"))
+    ends = F.lit("")  # one more "term" for each text, so that none is lost
+    listed = texts.select(*keys, distinct_terms("text").alias("terms"))
+    listed = listed.select(
+        *keys,
+        "terms",
+        F.floor(F.log2(F.size("terms") + 1.0)).cast("int").alias("level"),
+        F.xxhash64(F.array_sort("terms")).alias("whole"),
+    )
+    words = listed.select(*keys, "level", "whole", F.explode(F.concat("terms", F.array(ends))).alias("word"))
+    known = lexicon.select("term").union(lexicon.sparkSession.range(1).select(F.xxhash64(ends).alias("term")))
     subsets = F.greatest(F.lit(SUBSETS), F.pow(F.lit(2.0), F.col("at")).cast("long"))
     in_subsets = (
-        listed.select(*keys, "level", F.explode("terms").alias("word"))
-        .select(*keys, "level", F.xxhash64("word").alias("term"))
-        .join(F.broadcast(lexicon), "term")
-        .select(*keys, "term", F.explode(F.array("level", F.col("level") + 1)).alias("at"))
-        .withColumn("subset", F.pmod(F.xxhash64("term", "at"), subsets))
+        words.withColumn("term", F.xxhash64("word"))
+        .join(F.broadcast(known), "term")
+        .withColumn("at", F.explode(F.when(F.col("word") == ends, F.array(F.lit(-1))).otherwise(F.array("level", F.col("level") + 1))))
+        .withColumn("subset", F.when(F.col("at") < 0, 0).otherwise(F.pmod(F.xxhash64("term", "at"), subsets)))
         .where(F.col("subset") < SUBSETS)
-        .groupBy(*keys, "at", "subset")
-        .agg(F.xxhash64(F.array_sort(F.collect_set("term"))).alias("hash"))
+        .groupBy(*keys, "whole", "at", "subset")
+        .agg(F.xxhash64(F.array_sort(F.collect_set("term"))).alias("of_terms"))
     )
-    code = F.format_string("%02x%02x%04x", "at", "subset", F.col("hash").bitwiseAND(F.lit(0xFFFF)))
-    marks = in_subsets.groupBy(*keys).agg(F.array_sort(F.collect_list(code)).alias("marks"))
-    whole = F.array(F.concat(F.lit("all"), F.hex(F.xxhash64(F.array_sort("terms")))))
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    found = marks.select(*(F.col(k).alias(f"_{k}") for k in keys), "marks")
-    return listed.join(found, same, "left").select(*keys, F.coalesce("marks", whole).alias("marks"))
+    code = F.format_string("%02x%02x%04x", "at", "subset", F.col("of_terms").bitwiseAND(F.lit(0xFFFF)))
+    marks = F.array_sort(F.collect_list(F.when(F.col("at") >= 0, code)))
+    whole = F.array(F.concat(F.lit("all"), F.hex("whole")))
+    found = in_subsets.groupBy(*keys, "whole").agg(marks.alias("marks"))
+    return found.select(*keys, F.when(F.size("marks") > 0, F.col("marks")).otherwise(whole).alias("marks"))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -117,46 +117,48 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The new ending is the beginning of the next document in descending id order.
     Rows with equal id and text are one document here; each gets its result.
     """
-    key = ["doc_id", "text_hash"]
+    no_id = F.lit(-(2**63))  # nulls would not meet in a join
     rows = documents_of(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    texts = rows.dropDuplicates(key)
-    sizes = rows.select(*key, F.length("text").alias("n_chars")).distinct()
-    order = numbered(sizes, [F.col("doc_id").desc_nulls_last(), F.col("text_hash")], "position")
-    following = order.select(F.col("doc_id").alias("next_id"), F.col("text_hash").alias("next_hash"), F.col("position").alias("at"))
-    pairs = stored(
-        order.join(following, F.col("at") == F.pmod(F.col("position") + 1, F.lit(max(1, order.count())))).drop("at", "position"),
-        "next-documents",
-    )
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    texts = rows.select(F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("hash"), "text")
+    lexicon = stored(lexicon_fingerprints.band_lexicon(texts), "lexicon")
+
+    order = numbered(texts.select("id", "hash", F.length("text").alias("n")).distinct(), [F.desc("id"), F.col("hash")], "position")
+    following = order.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("position").alias("at"))
+    after = F.pmod(F.col("position") + 1, F.lit(max(1, order.count())))
+    pairs = stored(order.join(following, F.col("at") == after).drop("at", "position"), "next-documents")
+
     heads = (
-        pairs.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"})
-        .join(texts, same("next_id", "doc_id") & (F.col("next_hash") == F.col("text_hash")))
-        .select("of_id", "of_hash", "next_id", "next_hash", F.left("text", F.floor(F.col("n_chars") / 3).cast("int")).alias("head"))
+        texts.join(pairs.withColumnsRenamed({"id": "of_id", "hash": "of_hash", "next_id": "id", "next_hash": "hash"}), ["id", "hash"])
+        .select(F.col("of_id").alias("id"), F.col("of_hash").alias("hash"), F.left("text", F.floor(F.col("n") / 3).cast("int")).alias("head"))
+        .groupBy("id", "hash")
+        .agg(F.first("head").alias("head"))
     )
     length = F.length("text")
-    kept = F.left("text", length - F.floor(length / 3).cast("int"))
-    both = stored(
-        texts.join(heads, same("doc_id", "of_id") & (F.col("text_hash") == F.col("of_hash"))).select(
-            *key, "next_id", "next_hash", length.cast("long").alias("n_chars"), "text", F.concat(kept, "head").alias("edited")
-        ),
-        "edited-documents",
+    edited = F.concat(F.left("text", length - F.floor(length / 3).cast("int")), "head")
+    versions = texts.join(heads, ["id", "hash"]).select(
+        "id", "hash", F.posexplode(F.array("text", edited)).alias("version", "text")
     )
-    lexicon = stored(lexicon_fingerprints.band_lexicon(both.select("text")), "lexicon")
-    marks = stored(lexicon_fingerprints.fingerprints(both.select(*key, "text"), lexicon, key), "text-marks")
-    edited = both.select(*key, F.col("edited").alias("text"))
-    edited_marks = lexicon_fingerprints.fingerprints(edited, lexicon, key).select(
-        F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.col("marks").alias("edited_marks")
+    keys = ["id", "hash", "version", "n_chars", "sha256"]
+    versions = versions.withColumns({"n_chars": F.length("text").cast("long"), "sha256": F.sha2("text", 256)})
+    of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
+    marked = stored(
+        lexicon_fingerprints.fingerprints(versions, lexicon, keys)
+        .groupBy("id", "hash")
+        .agg(
+            of(0, "n_chars").alias("n_chars"),
+            of(1, "sha256").alias("edited_sha256"),
+            of(0, "marks").alias("marks"),
+            of(1, "marks").alias("edited_marks"),
+        ),
+        "text-marks",
     )
-    next_marks = marks.select(F.col("doc_id").alias("at_id"), F.col("text_hash").alias("at_hash"), F.col("marks").alias("next_marks"))
-    result = (
-        both.select(*key, "next_id", "next_hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-        .join(marks.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"}), same("doc_id", "own_id") & (F.col("text_hash") == F.col("own_hash")))
-        .join(edited_marks, same("doc_id", "of_id") & (F.col("text_hash") == F.col("of_hash")))
-        .join(next_marks, same("next_id", "at_id") & (F.col("next_hash") == F.col("at_hash")))
+    next_marks = marked.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("marks").alias("next_marks"))
+    compared = (
+        marked.join(pairs.drop("n"), ["id", "hash"])
+        .join(next_marks, ["next_id", "next_hash"])
         .select(
-            F.col("doc_id").alias("found_id"),
-            F.col("text_hash").alias("found_hash"),
+            "id",
+            "hash",
             "n_chars",
             "edited_sha256",
             F.array_join("marks", "").alias("fingerprint"),
@@ -165,11 +167,8 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             lexicon_fingerprints.likeness("marks", "next_marks").alias("near_next"),
         )
     )
-    return (
-        rows.select(*key)
-        .join(result, same("doc_id", "found_id") & (F.col("text_hash") == F.col("found_hash")))
-        .drop("text_hash", "found_id", "found_hash")
-    )
+    every = rows.select("doc_id", F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("hash"))
+    return every.join(compared, ["id", "hash"]).drop("id", "hash")
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
