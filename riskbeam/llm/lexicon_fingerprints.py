@@ -56,7 +56,7 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
         *keys,
         "terms",
         F.floor(F.log2(F.size("terms") + 1.0)).cast("int").alias("level"),
-        F.xxhash64(F.array_sort("terms")).alias("whole"),
+        F.xxhash64(F.sort_array("terms")).alias("whole"),
     )
     words = listed.select(*keys, "level", "whole", F.explode(F.concat("terms", F.array(ends))).alias("word"))
     known = lexicon.select("term").union(lexicon.sparkSession.range(1).select(F.xxhash64(ends).alias("term")))
@@ -68,10 +68,10 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
         .withColumn("subset", F.when(F.col("at") < 0, 0).otherwise(F.pmod(F.xxhash64("term", "at"), subsets)))
         .where(F.col("subset") < SUBSETS)
         .groupBy(*keys, "whole", "at", "subset")
-        .agg(F.xxhash64(F.array_sort(F.collect_set("term"))).alias("of_terms"))
+        .agg(F.xxhash64(F.sort_array(F.collect_set("term"))).alias("of_terms"))
     )
     code = F.format_string("%02x%02x%04x", "at", "subset", F.col("of_terms").bitwiseAND(F.lit(0xFFFF)))
-    marks = F.array_sort(F.collect_list(F.when(F.col("at") >= 0, code)))
+    marks = F.sort_array(F.collect_list(F.when(F.col("at") >= 0, code)))
     whole = F.array(F.concat(F.lit("all"), F.hex("whole")))
     found = in_subsets.groupBy(*keys, "whole").agg(marks.alias("marks"))
     return found.select(*keys, F.when(F.size("marks") > 0, F.col("marks")).otherwise(whole).alias("marks"))
