@@ -79,7 +79,7 @@ def parse_event_time(c: ColumnLike) -> Column:
     """
     text = F.trim(col(c), F.lit(WHITE_SPACE))
     bare_date = F.length(text) == 10
-    with_time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64))
+    with_time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substr(text, F.lit(12)))
     has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
     iso = (
         F.when(bare_date, F.concat(text, F.lit("T00:00:00Z")))

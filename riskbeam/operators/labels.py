@@ -35,30 +35,39 @@ def exact_quantiles(
     levels: list[float],
     exact_limit: int = 100_000,
     buckets: int = 1024,
-    max_passes: int = 12,
 ) -> dict[float, float | None]:
     """Exact linearly interpolated quantiles of a column, null and NaN ignored.
 
     For sorted values x0..x(n-1) and level q, with h = q(n - 1), the result is
     x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]). Each pass counts
     the values of every open interval in ``buckets`` equal-width buckets (one
-    distributed aggregation) and keeps the bucket holding the wanted rank;
-    once an interval holds at most ``exact_limit`` values they are sorted in
+    distributed aggregation) and keeps the bucket holding the wanted rank, so
+    an interval always loses values. Infinite values are only counted. Once an interval holds at most ``exact_limit`` values they are sorted in
     one task and the rank is read off.
     """
     values = frame.select(nan_to_null(column).alias("_x")).where(F.col("_x").isNotNull())
-    stats = values.agg(F.count("_x").alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
-    n = int(stats["n"])
+    finite = F.abs("_x") < float("inf")
+    stats = values.agg(
+        F.count("_x").alias("n"),
+        F.count(F.when(F.col("_x") == float("-inf"), True)).alias("lowest"),
+        F.count(F.when(finite, True)).alias("finite"),
+        F.min(F.when(finite, F.col("_x"))).alias("lo"),
+        F.max(F.when(finite, F.col("_x"))).alias("hi"),
+    ).first()
+    n, lowest = int(stats["n"]), int(stats["lowest"])
     if n == 0:
         return {q: None for q in levels}
     ranks: set[int] = set()
     for q in levels:
         low = int(math.floor(q * (n - 1)))
         ranks.update({low, min(low + 1, n - 1)})
+    highest = lowest + int(stats["finite"])
+    found = {r: float("-inf") if r < lowest else float("inf") for r in ranks if not lowest <= r < highest}
+    ranks -= found.keys()
+    values = values.where(finite)
     # Per rank: [lo, hi] interval holding it, values below lo, values inside.
-    state = {r: [float(stats["lo"]), float(stats["hi"]), 0, n] for r in ranks}
-    found: dict[int, float] = {}
-    for _ in range(max_passes):
+    state = {r: [float(stats["lo"]), float(stats["hi"]), lowest, highest - lowest] for r in ranks}
+    while True:
         for r in sorted(ranks):
             if r not in found and state[r][0] == state[r][1]:
                 found[r] = state[r][0]
@@ -85,7 +94,8 @@ def exact_quantiles(
         h = q * (n - 1)
         low = int(math.floor(h))
         high = min(low + 1, n - 1)
-        result[q] = found[low] + (h - low) * (found[high] - found[low])
+        same = found[low] == found[high] or h == low
+        result[q] = found[low] if same else found[low] + (h - low) * (found[high] - found[low])
     return result
 
 
@@ -99,11 +109,11 @@ def _membership(intervals: dict[int, list]) -> Column:
 
 def _bucket_counts(values: DataFrame, intervals: dict[int, list], buckets: int) -> dict[int, list]:
     x = F.col("_x")
-    width = {r: (hi - lo) for r, (lo, hi, _, _) in intervals.items()}
+    half = {r: hi / 2 - lo / 2 for r, (lo, hi, _, _) in intervals.items()}  # the whole width may overflow
     rows = values.where(F.size(_membership(intervals)) > 0).select(x, F.explode(_membership(intervals)).alias("_r"))
     bucket = F.lit(0)
     for r, (lo, hi, _, _) in intervals.items():
-        index = F.least(F.floor((x - F.lit(lo)) / F.lit(width[r]) * F.lit(buckets)), F.lit(buckets - 1))
+        index = F.least(F.floor((x / 2 - F.lit(lo / 2)) / F.lit(half[r]) * F.lit(buckets)), F.lit(buckets - 1))
         bucket = F.when(F.col("_r") == r, index).otherwise(bucket)
     counts = (
         rows.withColumn("_b", bucket)

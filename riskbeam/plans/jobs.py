@@ -8,6 +8,7 @@ caller decides whether to show, count or write it.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,9 @@ def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row Silver drops, with the reason."""
-    return silver.quarantine_rejects(*_feed(spark, tables_dir))
+    """Every raw row Silver drops, with the reason, written to a quarantine table and read back."""
+    rejects = silver.quarantine_rejects(*_feed(spark, tables_dir))
+    return medallion.write_layer(rejects, job_dir(spark, "quarantine"))
 
 
 def bronze_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +82,11 @@ def gold_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_table(spark, tables_dir)
 
 
+def gold_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold table in ascending customer order."""
+    return gold.gold_ordered(gold_aggregate(spark, tables_dir))
+
+
 def top_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 riskiest customers."""
     return gold.top_risk_customers(gold_table(spark, tables_dir))
@@ -234,7 +241,8 @@ def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving table after merging every released version, applied in time order."""
     effective = _effective(spark, tables_dir)
     released = effective.where(~F.col("model_version").endswith(scores.CANDIDATE_SUFFIX))
-    return modeling.upsert_serving(spark, released, job_dir(spark, "serving_upsert"))
+    table = f"table-{zlib.crc32(tables_dir.encode()):08x}"  # one serving table per set of input tables
+    return modeling.upsert_serving(spark, released, job_dir(spark, "serving_upsert", table))
 
 
 def serving_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskbeam.operators import gold, serving, silver
 from riskbeam.sources import jdbc
@@ -58,9 +59,10 @@ def publish_scores(
     """Publish one version of scores; returns the published rows of that version.
 
     The versioned table under ``out_dir`` is partitioned by model_version and
-    only ever appended to. Every publication carries its own id and time,
-    and a version reads as its newest publication, so publishing a version
-    again replaces only that version for readers and other versions stay.
+    only ever appended to. Every publication is recorded in a small table of
+    its own once its rows are written, and a version reads as its newest
+    publication, so publishing a version again replaces only that version for
+    readers, also when all its rows are rejected.
     Rows breaking the serving rules go to a rejects table with their reasons.
     When a JDBC URL is given, the version is also loaded into the serving
     table by truncate-and-insert, which keeps the table definition.
@@ -73,14 +75,22 @@ def publish_scores(
     rejects.select("*", F.lit(model_version).alias("model_version"), *publication).write.mode("append").partitionBy(
         "model_version"
     ).parquet(os.path.join(out_dir, "score_rejects"))
-    stored = current_versions(spark, versions_path).where(F.col("model_version") == model_version)
+    record = spark.range(1).select(F.lit(model_version).alias("model_version"), *publication)
+    record.write.mode("append").parquet(os.path.join(out_dir, "publications"))
+    stored = current_versions(spark, out_dir, published.schema).where(F.col("model_version") == model_version)
     if serving_url:
         jdbc.write_table(stored, serving_url, properties=serving_properties, keep_definition=True)
     return stored
 
 
-def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
-    """Each published version's rows from its newest publication."""
-    log = spark.read.parquet(versions_path)
-    newest = log.groupBy("model_version").agg(F.max_by("publication", "published_at").alias("publication"))
+def current_versions(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """Each published version's rows from its newest publication.
+
+    The declared schema keeps version labels text, also those that look like numbers.
+    """
+    log = spark.read.schema(StructType([*schema.fields, StructField("publication", StringType())])).parquet(
+        os.path.join(out_dir, "score_versions")
+    )
+    publications = spark.read.parquet(os.path.join(out_dir, "publications"))
+    newest = publications.groupBy("model_version").agg(F.max_by("publication", "published_at").alias("publication"))
     return log.join(newest, on=["model_version", "publication"], how="left_semi").select(*serving.SERVING_NAMES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import math
 
 import numpy as np
@@ -226,8 +227,26 @@ def test_publication_rejects_rule_breakers_and_replaces_only_its_version(spark):
     medallion.publish_scores(spark, gold.where("customer_id = 1"), segments, "v2", "2026-04-02 00:00:00", out)
     again = medallion.publish_scores(spark, gold.where("customer_id = 1").withColumn("risk_score", F.lit(99.0)), segments, "v1", "2026-04-03 00:00:00", out)
     assert [float(r.risk_score) for r in again.collect()] == [99.0]
-    current = medallion.current_versions(spark, f"{out}/score_versions")
-    assert sorted((r.model_version, float(r.risk_score)) for r in current.collect()) == [("v1", 99.0), ("v2", 12.5)]
+    medallion.publish_scores(spark, gold.where("customer_id = 1"), segments, "2026.10", "2026-04-03 00:00:00", out)
+    current = medallion.current_versions(spark, out, again.schema)
+    assert sorted((r.model_version, float(r.risk_score)) for r in current.collect()) == [("2026.10", 12.5), ("v1", 99.0), ("v2", 12.5)]
+    rejected = medallion.publish_scores(spark, gold.where("customer_id = 2"), segments, "v1", "2026-04-04 00:00:00", out)
+    assert rejected.count() == 0
+    assert {r.model_version for r in medallion.current_versions(spark, out, again.schema).collect()} == {"2026.10", "v2"}
+
+
+def test_first_publication_may_be_all_rejects(spark):
+    from riskbeam.plans import medallion
+
+    # A made-up Gold row without an income.
+    gold = spark.sql(
+        "SELECT 3L customer_id, 2L transaction_count, 20.0D total_amount, 10.0D avg_amount, 3.0D avg_velocity_24h, "
+        "1L late_payment_count, 0.5D avg_balance_ratio, 0.0D fraud_rate, 1L default_label, "
+        "CAST(NULL AS double) income, 50.0D age, 20.0D risk_score"
+    )
+    segments = spark.createDataFrame([(3, 2)], "customer_id bigint, segment_id int")
+    out = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
+    assert medallion.publish_scores(spark, gold, segments, "v1", "2026-04-01 00:00:00", out).count() == 0
 
 
 def test_conform_turns_bad_values_null_and_can_keep_extras(spark):
