@@ -81,8 +81,7 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of agreeing subsets, from 0 to 1, on the levels that both fingerprints have."""
     a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
     level = lambda mark: F.substring(mark, 1, 2)
-    shared = F.array_intersect(F.transform(a, level), F.transform(b, level))
-    compared = F.size(F.filter(a, lambda m: F.array_contains(shared, level(m)))) + F.size(
-        F.filter(b, lambda m: F.array_contains(shared, level(m)))
-    )
+    lowest = F.greatest(level(F.get(a, F.lit(0))), level(F.get(b, F.lit(0))))  # marks are sorted by level
+    highest = F.least(level(F.element_at(a, -1)), level(F.element_at(b, -1)))
+    compared = sum(F.size(F.filter(marks, lambda m: level(m).between(lowest, highest))) for marks in (a, b))
     return F.when(compared > 0, 2.0 * F.size(F.array_intersect(a, b)) / compared).otherwise(0.0)
