@@ -160,13 +160,10 @@ def test_saved_models_reload_to_identical_scores(spark):
 
     from pyspark.ml import PipelineModel
 
-    from riskbeam.plans import modeling
-    from riskbeam.sources import synthetic
+    from riskbeam.plans import jobs, modeling
+    from tests.conftest import SMALL
 
-    from riskbeam.operators import gold as gold_ops, silver
-
-    feed, files = synthetic.as_feed(synthetic.synthetic_transactions(spark, 3000))
-    rows = gold_ops.gold_aggregate(silver.silver_clean(feed, files)).persist()
+    rows = jobs.gold_aggregate(spark, SMALL).persist()
     fit = classifier.forest_fit(rows, num_trees=10)
     model = segments.fit_segments(rows, starts=2)
     folder = tempfile.mkdtemp(prefix="models-", dir="/tmp")
