@@ -39,7 +39,7 @@ def statistics(text: str | None) -> list[float]:
     words, lines = data.split(), data.split(b"\n")
     n, m = max(len(data), 1), max(len(words), 1)
     common = Counter(words)
-    packed = len(zlib.compress(data[:: 1], 1)) if data else 0
+    packed = len(zlib.compress(data, 1)) if data else 0
     return [
         *(float(counts[list(c)].sum()) / n for c in CLASSES),
         float(np.log1p(len(data))),
