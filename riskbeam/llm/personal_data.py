@@ -73,7 +73,7 @@ _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:(?:[ -]+|[ ]+dot[ ]+|\.){_DIGIT}){{3,}}\b", re.IGNORECASE)
 SPELLED_PART = re.compile(rf"{_DIGIT}|plus[ -]+|[ ]+dot[ ]+|\.|[ -]+", re.IGNORECASE)
 #: "(at)" and "[dot]" in any brackets, and bare words only where a whole address is spelled out.
-BRACKETED = re.compile(r"\s*[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
+BRACKETED = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
 BARE = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\.)[A-Za-z0-9-]+)", re.IGNORECASE)
 BARE_DOT = re.compile(r"\s+dot\s+", re.IGNORECASE)
 MARKS = {"at": "@", "@": "@", "dot": ".", ".": "."}

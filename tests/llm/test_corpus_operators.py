@@ -157,6 +157,10 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, covered):
     assert any(text[s.start : s.end] == covered for s in spans), spans
 
 
+def test_long_white_space_is_read_once():
+    assert personal_data.personal_spans(" " * 300_000 + "bob [at] site [dot] org")[0][:3] == (300_000, 0, 300_023)
+
+
 def test_clean_text_has_no_personal_data_and_redaction_keeps_the_rest():
     assert not personal_data.personal_spans("Meet me at noon, one two three, version 1.2.3 of 300.1.1.1 costs 12.")
     assert personal_data.redact("a x@y.zz b") == "a [EMAIL] b" and personal_data.redact(None) is None
