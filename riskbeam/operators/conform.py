@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
@@ -114,3 +114,9 @@ def enforce_schema(
     if allow_extra:
         projection += [F.col(name) for name in extra]
     return Conformed(rows.select(*projection), extra, missing)
+
+
+def column_report(spark: SparkSession, conformed: Conformed) -> DataFrame:
+    """One row per column in which input and contract differ: ``column_name`` and ``finding`` (extra or missing)."""
+    findings = [(c, "extra") for c in conformed.extra_columns] + [(c, "missing") for c in conformed.missing_columns]
+    return spark.createDataFrame(findings, "column_name string, finding string")

@@ -70,6 +70,17 @@ def scale_array(column: str, means: list[float], stds: list[float]) -> Column:
     )
 
 
+def in_fixed_order(rows: DataFrame, count: int, per_partition: int, least: int = 1) -> DataFrame:
+    """Rows spread by customer over partitions of a set size and sorted there.
+
+    Seeded fits draw by a row's place, so the same customers must lie in the
+    same places on every run; a shuffle alone doesn't promise that. ``count``
+    sets the number of partitions, at least ``least``.
+    """
+    partitions = max(least, math.ceil(count / per_partition))
+    return rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+
+
 def standardize(matrix: DataFrame) -> DataFrame:
     """Z-score every feature by population mean and deviation over all rows."""
     means, stds = fit_moments(matrix)

@@ -34,8 +34,13 @@ def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_clean(*_feed(spark, tables_dir))
 
 
+def _silver_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver written to the shared folder, for jobs that read it more than once."""
+    return medallion.write_layer(silver_table(spark, tables_dir), job_dir(spark, "silver"))
+
+
 def gold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.gold_aggregate(silver_table(spark, tables_dir))
+    return gold.gold_aggregate(_silver_once(spark, tables_dir))
 
 
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def top_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer median income and age from bounded-memory sketches."""
-    return gold.customer_medians_approx(silver_table(spark, tables_dir))
+    return gold.customer_medians_approx(_silver_once(spark, tables_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,14 +136,13 @@ def velocity_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud and default label rates per transaction and per customer."""
-    silver_rows = silver_table(spark, tables_dir)
+    silver_rows = _silver_once(spark, tables_dir)
     return feed_quality.label_prevalence(silver_rows, gold.gold_aggregate(silver_rows))
 
 
 def layer_quality(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows, retention and freshness of the Bronze, Silver and Gold layers."""
-    bronze, files = _feed(spark, tables_dir)
-    silver_rows = silver.silver_clean(bronze, files)
+    bronze, silver_rows = read_feed(spark, tables_dir), _silver_once(spark, tables_dir)
     return feed_quality.layer_quality(bronze, silver_rows, gold.gold_aggregate(silver_rows), as_of)
 
 
@@ -171,10 +175,12 @@ def default_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, tables_dir: str, layer: str = "bronze") -> DataFrame:
-    """The raw feed conformed to the layer's column contract."""
+    """The raw feed conformed to the layer's column contract; extra and missing columns are reported in a table."""
     use_utc(spark)
     contract = conform.load_contract(read_table(spark, tables_dir, "column_contract"), layer)
-    return conform.enforce_schema(read_feed(spark, tables_dir), contract).frame
+    conformed = conform.enforce_schema(read_feed(spark, tables_dir), contract)
+    conform.column_report(spark, conformed).write.parquet(job_dir(spark, "column_report"))
+    return conformed.frame
 
 
 def _effective(spark: SparkSession, tables_dir: str) -> DataFrame:
