@@ -4,7 +4,8 @@ The neighbour graph starts from nodes that share a random half-space cell and
 improves in rounds: around each node, its neighbours and those that list it are
 compared with each other, so neighbours of neighbours meet. A query then walks
 the graph from its own node, always expanding the best nodes found so far.
-While walking, vectors are compared as 8-bit codes; results are scored exactly.
+All comparisons use the original vectors in double precision, so that the order
+among near copies is right as well.
 """
 
 from __future__ import annotations
@@ -19,14 +20,20 @@ from pyspark.sql import functions as F
 from riskbeam.llm.tables import stored
 
 CELL, CELL_ROUNDS = 400, 6
-LISTS = "node long, near array<long>, nearness array<float>"
+LISTS = "node long, near array<long>, nearness array<double>"
 
 
-def _unit(codes: pa.Array) -> np.ndarray:
-    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _unit(vectors: pa.Array) -> np.ndarray:
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # else squares could overflow
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Rounded to 14 places, so that noise of the arithmetic does not decide between equals."""
+    return np.round(a @ b.T, 14)
+
+
 def _best(ids: np.ndarray, nearness: np.ndarray, most: int) -> np.ndarray:
     """Where the nearest different ids are, nearest first."""
     order = np.lexsort((ids, -nearness))
@@ -35,26 +42,27 @@ def _best(ids: np.ndarray, nearness: np.ndarray, most: int) -> np.ndarray:
 
 def _lists(rows: list[tuple]) -> pa.RecordBatch:
     node, near, nearness = zip(*rows) if rows else ([], [], [])
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float32())]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((node, near, nearness), types)], ["node", "near", "nearness"])
 
 
 def _compare(most: int) -> Callable:
-    """Within each group of nodes, list each node's nearest others that beat its ``worst``."""
+    """Within each group of nodes, list each node's nearest others that are no farther than its ``worst``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for group in batch["members"]:
-                nodes, codes, worst = (group.values.field(i) for i in range(3))
-                nodes, worst = nodes.to_numpy(), worst.to_numpy()
-                unit = _unit(codes)
-                for i, row in enumerate(unit @ unit.T):
-                    better = np.flatnonzero((row > worst[i]) & (nodes != nodes[i]))
-                    if len(better) > most:
-                        better = better[np.argpartition(-row[better], most - 1)[:most]]
-                    if len(better):
-                        rows.append((nodes[i], nodes[better], row[better]))
+                nodes, vectors, worst = (group.values.field(i) for i in range(3))
+                by_id = np.argsort(nodes.to_numpy())  # a stable sort then puts the smaller id first among equals
+                nodes, worst, unit = nodes.to_numpy()[by_id], worst.to_numpy()[by_id], _unit(vectors)[by_id]
+                nearness = _cosines(unit, unit)
+                np.fill_diagonal(nearness, -3.0)
+                order = np.argsort(-nearness, axis=1, kind="stable")[:, :most]
+                nearness = np.take_along_axis(nearness, order, axis=1)
+                for node, near, row, kept in zip(nodes, nodes[order], nearness, (nearness >= worst[:, None]).sum(axis=1)):
+                    if kept:
+                        rows.append((node, near[:kept], row[:kept]))
             yield _lists(rows)
 
     return run
@@ -80,22 +88,22 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, see
     """Build each node's list of near nodes by NN-descent.
 
     Args:
-        nodes: ``node`` (unique) and ``code`` (8-bit vector).
+        nodes: ``node`` (unique) and ``vector``.
         neighbours: length of the lists; a node takes part in the comparisons
             around at most 4 times as many others in a round, drawn by hash.
     """
     bits = max(0, round(np.log2(max(1, nodes.count() / CELL))))
 
     @F.arrow_udf("array<long>")
-    def cells(codes: pa.Array) -> pa.Array:
-        unit = _unit(codes)
+    def cells(vectors: pa.Array) -> pa.Array:
+        unit = _unit(vectors)
         planes = np.random.default_rng(seed).standard_normal((CELL_ROUNDS, unit.shape[1], max(bits, 1)))
         found = np.stack([(unit @ p > 0)[:, :bits] @ (1 << np.arange(bits)) for p in planes], axis=1)
         return pa.array(list(found.astype(np.int64)), pa.list_(pa.int64()))
 
-    placed = nodes.select("node", "code", F.posexplode(cells("code")).alias("round", "cell"))
+    placed = nodes.select("node", "vector", F.posexplode(cells("vector")).alias("round", "cell"))
     parts = placed.groupBy("round", "cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
-    member = F.struct("node", "code", F.lit(-2.0).cast("float").alias("worst"))
+    member = F.struct("node", "vector", F.lit(-2.0).alias("worst"))
     first = (
         placed.join(parts, ["round", "cell"])
         .groupBy("round", "cell", F.pmod(F.xxhash64("node", "round"), F.col("parts")))
@@ -110,8 +118,8 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, see
         around = links.select(F.col("node").alias("centre"), F.col("near").alias("node")).union(
             links.where(F.col("drawn") <= neighbours).select(F.col("near").alias("centre"), "node")
         )
-        full = F.when(F.size("near") >= neighbours, F.array_min("nearness")).otherwise(F.lit(-2.0).cast("float"))
-        known = nodes.join(graph.select("node", full.alias("worst")), "node").select("node", F.struct("node", "code", "worst").alias("member"))
+        full = F.when(F.size("near") >= neighbours, F.array_min("nearness")).otherwise(F.lit(-2.0))
+        known = nodes.join(graph.select("node", full.alias("worst")), "node").select("node", F.struct("node", "vector", "worst").alias("member"))
         compared = (
             around.distinct()
             .join(known, "node")
@@ -128,50 +136,51 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: in
     """Walk the graph from each start node until its ``beam`` nearest nodes are all expanded.
 
     Returns:
-        ``node`` and ``near``, the found nodes, nearest first, for each start.
+        ``node``, ``near``, the found nodes, nearest first, and their ``nearness`` for each start.
     """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                code, near, nearness, found = (batch[c][row] for c in ("code", "near", "nearness", "found"))
+                near, nearness, found = (batch[c][row] for c in ("near", "nearness", "found"))
                 old, ids = near.values.to_numpy(), found.values.field(0).to_numpy()
-                scores = _unit(found.values.field(1)) @ _unit(pa.array([code.as_py()]))[0]
+                scores = _cosines(_unit(found.values.field(1)), _unit(batch["vector"].slice(row, 1)))[:, 0]
                 ids, scores = np.concatenate([old, ids]), np.concatenate([nearness.values.to_numpy(), scores])
                 kept = _best(ids, scores, beam)
                 rows.append((ids[kept], scores[kept], ids[kept[kept >= len(old)]]))
             near, nearness, fresh = zip(*rows) if rows else ([], [], [])
-            arrays = [batch["node"], batch["code"], pa.array(near, pa.list_(pa.int64())), pa.array(nearness, pa.list_(pa.float32()))]
+            arrays = [batch["node"], batch["vector"], pa.array(near, pa.list_(pa.int64())), pa.array(nearness, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(fresh, pa.list_(pa.int64())), batch["seen"]], names)
 
-    names = ["node", "code", "near", "nearness", "fresh", "seen"]
-    schema = "node long, code binary, near array<long>, nearness array<float>, fresh array<long>, seen array<long>"
+    names = ["node", "vector", "near", "nearness", "fresh", "seen"]
+    vector = nodes.schema["vector"].dataType.simpleString()
+    schema = f"node long, vector {vector}, near array<long>, nearness array<double>, fresh array<long>, seen array<long>"
     state = stored(
         starts.join(nodes, "node").join(graph, "node").select(
-            "node", "code", "near", "nearness", F.col("near").alias("fresh"), F.concat("near", F.array("node")).alias("seen")
+            "node", "vector", "near", "nearness", F.col("near").alias("fresh"), F.concat("near", F.array("node")).alias("seen")
         ),
         "graph-search",
     )
     done = None
     hops = graph.select(F.col("node").alias("at"), F.col("near").alias("next"))
-    codes = nodes.select(F.col("node").alias("at"), "code")
+    vectors = nodes.select(F.col("node").alias("at"), "vector")
     while True:
         open_nodes = state.select("node", F.explode("fresh").alias("at"))
         met = open_nodes.join(hops, "at").select("node", F.explode("next").alias("at")).groupBy("node").agg(F.collect_set("at").alias("met"))
-        walked = state.join(met, "node").select("node", "code", "near", "nearness", F.array_except("met", "seen").alias("new"), "seen")
+        walked = state.join(met, "node").select("node", "vector", "near", "nearness", F.array_except("met", "seen").alias("new"), "seen")
         found = (
             walked.select("node", F.explode("new").alias("at"))
-            .join(codes, "at")
+            .join(vectors, "at")
             .groupBy("node")
-            .agg(F.collect_list(F.struct("at", "code")).alias("found"))
+            .agg(F.collect_list(F.struct("at", "vector")).alias("found"))
         )
         moved = walked.join(found, "node", "left").select(
-            "node", "code", "near", "nearness", "found", F.concat("seen", "new").alias("seen")
+            "node", "vector", "near", "nearness", "found", F.concat("seen", "new").alias("seen")
         )
-        ended = moved.where("found is null").select("node", "near")
+        ended = moved.where("found is null").select("node", "near", "nearness")
         going = stored(moved.where("found is not null").mapInArrow(step, schema), "graph-search")
-        finished = going.where(F.size("fresh") == 0).select("node", "near").union(ended)
+        finished = going.where(F.size("fresh") == 0).select("node", "near", "nearness").union(ended)
         finished = stored(finished, "graph-search-results")
         done = finished if done is None else done.union(finished)
         state = going.where(F.size("fresh") > 0)
@@ -184,8 +193,8 @@ def nearest(
 ) -> DataFrame:
     """Each query's ``k`` nearest other rows by cosine.
 
-    Equal vectors are one node of the graph, which stands for the smallest
-    ``k + 1`` of their ids, so copies are found exactly and cost nothing.
+    Vectors of equal direction are one node of the graph, which stands for the
+    smallest ``k + 1`` of their ids, so copies are found exactly and cost nothing.
 
     Args:
         vectors: ``vec_id`` (unique) and ``embedding``. Rows whose vector is
@@ -198,39 +207,29 @@ def nearest(
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    usable = usable.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding"), is_query.alias("asks"))
-    largest = F.array_max(F.transform("embedding", F.abs))
-    rank = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    copies = usable.select("vec_id", "embedding").withColumn("copy", rank).where(F.col("copy") <= k + 1)
+    usable = usable.withColumn("largest", F.array_max(F.transform("embedding", F.abs)).cast("double"))
+    direction = F.transform("embedding", lambda x: x.cast("double") / F.col("largest"))
+    usable = usable.select("vec_id", "embedding", direction.alias("direction"), is_query.alias("asks"))
+    rank = F.row_number().over(Window.partitionBy("direction").orderBy("vec_id"))
+    copies = usable.drop("asks").withColumn("copy", rank).where(F.col("copy") <= k + 1)
     classes = stored(
-        copies.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors"
+        copies.groupBy("direction").agg(
+            F.min("vec_id").alias("node"), F.min_by("embedding", "vec_id").alias("vector"), F.array_sort(F.collect_list("vec_id")).alias("ids")
+        ),
+        "vectors",
     )
-
-    @F.arrow_udf("binary")
-    def code(vectors: pa.Array, largest: pa.Array) -> pa.Array:
-        rows = vectors.flatten().to_numpy().reshape(len(vectors), -1) / largest.to_numpy()[:, None]
-        return pa.array([r.tobytes() for r in np.rint(127 * rows).astype(np.int8)], pa.binary())
-
-    nodes = stored(classes.select("node", code("embedding", largest).alias("code")), "vector-codes")
-    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), "embedding")
-    asking = stored(asking.join(classes.select("embedding", "node"), "embedding"), "vector-queries")
+    nodes = classes.select("node", "vector")
+    asking = usable.where("asks").select(F.col("vec_id").alias("query_id"), "direction")
+    asking = stored(asking.join(classes.select("direction", "node"), "direction").select("query_id", "node"), "vector-queries")
     starts = asking.select("node").distinct()
-    graph = neighbour_graph(nodes, neighbours, rounds)
-    walks = search_graph(graph, nodes, starts, beam)
-    found = starts.join(walks, "node", "left").select(
-        "node", F.explode(F.concat(F.array("node"), F.coalesce(F.slice("near", 1, 4 * k), F.array().cast("array<long>")))).alias("at")
-    )
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    a, b = F.col("a"), F.col("b")
-    scored = (
-        found.join(classes.select(F.col("node"), F.col("embedding").alias("a")), "node")
-        .join(classes.select(F.col("node").alias("at"), F.col("embedding").alias("b"), "ids"), "at")
-        .select("node", "ids", (dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))).alias("score"))
-    )
+    walks = search_graph(neighbour_graph(nodes, neighbours, rounds), nodes, starts, beam)
+    itself = starts.select("node", F.col("node").alias("at"), F.lit(1.0).alias("score"))
+    nearest_nodes = F.arrays_zip(F.slice("near", 1, k).alias("at"), F.slice("nearness", 1, k).alias("score"))
+    found = itself.union(walks.select("node", F.inline(nearest_nodes)))
+    scored = found.join(classes.select(F.col("node").alias("at"), "ids"), "at")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asking.select("query_id", "node")
-        .join(scored, "node")
+        asking.join(scored, "node")
         .select("query_id", F.explode("ids").alias("vec_id"), "score")
         .where("vec_id != query_id")
         .withColumn("rank", F.row_number().over(nearest_first))

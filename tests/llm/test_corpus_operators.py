@@ -217,5 +217,29 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert sorted(found[found.query_id == 100].vec_id) == [101, 102, 103, 104, 105]
 
 
+def recall(spark, vectors, queries) -> float:
+    """Share of the true 5 nearest found; vectors that agree in 14 places are equally near."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id").isin(queries)).toPandas()
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    hits = 0
+    for query in queries:
+        scores = np.round(unit @ unit[query], 14)
+        scores[query] = -2
+        expected = np.lexsort((np.arange(len(unit)), -scores))[:5]
+        hits += len(set(expected) & set(found[found.query_id == query].vec_id))
+    return hits / (5 * len(queries))
+
+
+def test_nearest_among_many_noisy_and_rescaled_copies(spark):
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 64))
+    noisy = one + 1e-3 * rng.standard_normal((1000, 64))
+    rescaled = other * rng.uniform(0.1, 9, (1000, 1))
+    vectors = np.concatenate([noisy, rescaled, rng.standard_normal((500, 64))]).astype(np.float32)
+    assert recall(spark, vectors, list(range(0, 1000, 50))) >= 0.95
+    assert recall(spark, vectors, list(range(1000, 2000, 50))) >= 0.95
+
+
 def test_needs_only_a_vocabulary_folder():
     assert os.path.basename(vocabulary_path("/any")) == "word_bpe_49k.json"
