@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
-The neighbour graph starts from nodes that share a random half-space cell and
-improves in rounds: around each node, its neighbours and those that list it are
-compared with each other, so neighbours of neighbours meet. A query then walks
+The neighbour graph starts from nodes that share a random half-space cell or a
+group drawn by hash, and improves in rounds: each node, its neighbours and those
+that list it are compared with each other, so neighbours of neighbours meet. A query then walks
 the graph from its own node, always expanding the best nodes found so far.
 All comparisons use the original vectors in double precision, so that the order
 among near copies is right as well.
@@ -84,15 +84,8 @@ def _merge(lists: DataFrame, most: int) -> DataFrame:
     return lists.groupBy("node").agg(*joined).mapInArrow(run, LISTS)
 
 
-def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, seed: int = 0) -> DataFrame:
-    """Build each node's list of near nodes by NN-descent.
-
-    Args:
-        nodes: ``node`` (unique) and ``vector``.
-        neighbours: length of the lists; a node takes part in the comparisons
-            around at most 4 times as many others in a round, drawn by hash.
-    """
-    bits = max(0, round(np.log2(max(1, nodes.count() / CELL))))
+def _cells(vectors: Column | str, bits: int, seed: list[int]) -> Column:
+    """The side of ``bits`` random planes on which each vector lies, ``CELL_ROUNDS`` times."""
 
     @F.arrow_udf("array<long>")
     def cells(vectors: pa.Array) -> pa.Array:
@@ -101,13 +94,48 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, see
         found = np.stack([(unit @ p > 0)[:, :bits] @ (1 << np.arange(bits)) for p in planes], axis=1)
         return pa.array(list(found.astype(np.int64)), pa.list_(pa.int64()))
 
-    placed = nodes.select("node", "vector", F.posexplode(cells("vector")).alias("round", "cell"))
-    parts = placed.groupBy("round", "cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
-    member = F.struct("node", "vector", F.lit(-2.0).alias("worst"))
+    return cells(vectors)
+
+
+def _first_groups(nodes: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``group``: each node's groups of about ``CELL`` nodes to start from.
+
+    Cells suit the places where most nodes lie, and nodes elsewhere may be alone
+    in theirs. Those are placed again among themselves, in fewer cells, until
+    all have met others. One more group, drawn by hash, connects all regions.
+    """
+    total = nodes.count()
+    drawn = F.pmod(F.xxhash64("node"), F.lit(max(1, total // CELL)))
+    groups = nodes.select("node", F.struct(F.lit(-1).alias("level"), F.lit(0).alias("round"), drawn.alias("cell"), F.lit(0).cast("long").alias("part")).alias("group"))
+    level, left, size = 0, nodes, total
+    while size:
+        bits = max(0, round(np.log2(max(1, size / CELL))))
+        placed = left.select("node", F.posexplode(_cells("vector", bits, [seed, level])).alias("round", "cell"))
+        sizes = placed.groupBy("round", "cell").agg(F.count("*").alias("size"))
+        placed = stored(placed.join(sizes, ["round", "cell"]), "vector-cells")
+        part = F.pmod(F.xxhash64("node", "round"), F.ceil(F.col("size") / (2 * CELL)))
+        groups = groups.union(placed.select("node", F.struct(F.lit(level).alias("level"), "round", "cell", part.alias("part")).alias("group")))
+        if not bits:
+            break
+        alone = placed.groupBy("node").agg(F.sum("size").alias("met")).where(F.col("met") < CELL)
+        left = stored(nodes.join(alone.select("node"), "node"), "vectors-left")
+        level, size = level + 1, left.count()
+    return groups
+
+
+def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, seed: int = 0) -> DataFrame:
+    """Build each node's list of near nodes by NN-descent.
+
+    Args:
+        nodes: ``node`` (unique) and ``vector``.
+        neighbours: length of the lists; a node takes part in the comparisons
+            around at most 4 times as many others in a round, drawn by hash.
+    """
     first = (
-        placed.join(parts, ["round", "cell"])
-        .groupBy("round", "cell", F.pmod(F.xxhash64("node", "round"), F.col("parts")))
-        .agg(F.collect_list(member).alias("members"))
+        _first_groups(nodes, seed)
+        .join(nodes, "node")
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("node", "vector", F.lit(-2.0).alias("worst"))).alias("members"))
         .select("members")
         .mapInArrow(_compare(neighbours), LISTS)
     )
@@ -115,8 +143,10 @@ def neighbour_graph(nodes: DataFrame, neighbours: int = 24, rounds: int = 3, see
     for turn in range(rounds):
         drawn = F.row_number().over(Window.partitionBy("near").orderBy(F.xxhash64(F.lit(turn), "node"), "node"))
         links = graph.select("node", F.explode("near").alias("near")).withColumn("drawn", drawn).where(F.col("drawn") <= 4 * neighbours)
-        around = links.select(F.col("node").alias("centre"), F.col("near").alias("node")).union(
-            links.where(F.col("drawn") <= neighbours).select(F.col("near").alias("centre"), "node")
+        around = (
+            links.select(F.col("node").alias("centre"), F.col("near").alias("node"))
+            .union(links.where(F.col("drawn") <= neighbours).select(F.col("near").alias("centre"), "node"))
+            .union(nodes.select(F.col("node").alias("centre"), "node"))  # so that those that list it get into its own list
         )
         full = F.when(F.size("near") >= neighbours, F.array_min("nearness")).otherwise(F.lit(-2.0))
         known = nodes.join(graph.select("node", full.alias("worst")), "node").select("node", F.struct("node", "vector", "worst").alias("member"))

@@ -241,5 +241,21 @@ def test_nearest_among_many_noisy_and_rescaled_copies(spark):
     assert recall(spark, vectors, list(range(1000, 2000, 50))) >= 0.95
 
 
+def test_vectors_far_from_a_dominant_cluster_have_neighbours(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(32)
+    cluster = centre + 0.05 * rng.standard_normal((6000, 32))
+    opposite = -centre + 0.3 * rng.standard_normal((3, 32))
+    vectors = np.concatenate([cluster, opposite, rng.standard_normal((60, 32))]).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, F.col("vec_id") >= 6000).toPandas()
+    assert (found.groupby("query_id").size() == 5).all() and found.query_id.nunique() == 63
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    scores = np.round(unit[6000:] @ unit.T, 14)
+    scores[np.arange(63), np.arange(6000, 6063)] = -2
+    hits = [len(set(np.argsort(-row, kind="stable")[:5]) & set(found[found.query_id == 6000 + i].vec_id)) for i, row in enumerate(scores)]
+    assert sum(hits) >= 0.9 * 5 * 63
+
+
 def test_needs_only_a_vocabulary_folder():
     assert os.path.basename(vocabulary_path("/any")) == "word_bpe_49k.json"
