@@ -70,12 +70,14 @@ FOREIGN = re.compile(r"[^\x00-ɏ‐-‧]")
 #: English words for the digits.
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_DIGIT}(?:(?:[ -]+|[ ]+dot[ ]+|\.){_DIGIT}){{3,}}\b", re.IGNORECASE)
-SPELLED_PART = re.compile(rf"{_DIGIT}|plus[ -]+|[ ]+dot[ ]+|\.|[ -]+", re.IGNORECASE)
+_NUMBER = rf"(?:{_DIGIT}(?![A-Za-z])|[0-9]++)"
+#: Digits as words and figures in any mixture.
+SPELLED = re.compile(rf"(?:\+|\bplus[ -]+|\b){_NUMBER}(?:(?:[ ]+dot[ ]+|[ ().-]++){_NUMBER})*+", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"{_DIGIT}|plus[ -]+|[ ]+dot[ ]+|(?<=[a-z])[ -]+(?=[a-z])", re.IGNORECASE)
 #: "(at)" and "[dot]" in any brackets, and bare words only where a whole address is spelled out.
 BRACKETED = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
 BARE = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\.)[A-Za-z0-9-]+)", re.IGNORECASE)
-BARE_DOT = re.compile(r"\s+dot\s+", re.IGNORECASE)
+DOMAIN_DOT = re.compile(r"[A-Za-z0-9-]+(?:(\s+dot\s+)|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)(?=[A-Za-z0-9])", re.IGNORECASE)
 MARKS = {"at": "@", "@": "@", "dot": ".", ".": "."}
 
 
@@ -116,22 +118,46 @@ def _look_alikes(text: str) -> list[tuple[int, int, str]]:
 
 
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """Digits spelled out, in runs that also hold figures or a plus sign, or at least four words."""
     edits = []
     for run in SPELLED.finditer(text):
-        for part in SPELLED_PART.finditer(text, *run.span()):
-            word = part[0].strip(" -").lower()
-            new = DIGIT_WORDS.get(word) or {"plus": "+", "dot": ".", ".": "."}.get(word, "")
-            edits.append((*part.span(), new))
+        if not any(c.isalpha() for c in run[0]):
+            continue
+        parts = [(*part.span(), part[0].strip(" -").lower()) for part in SPELLED_PART.finditer(text, *run.span())]
+        if sum(word in DIGIT_WORDS for *_, word in parts) >= 4 or re.search(r"[0-9+]|plus", run[0], re.IGNORECASE):
+            edits += [(start, end, DIGIT_WORDS.get(word) or {"plus": "+", "dot": "."}.get(word, "")) for start, end, word in parts]
     return edits
 
 
+def _dots_before(text: str, at: int) -> Iterator[tuple[int, int, str]]:
+    """Every "dot" between the words that end at ``at``."""
+    while True:
+        word = at
+        while word and text[word - 1] in LOCAL_PART:
+            word -= 1
+        dot = word
+        while dot and text[dot - 1].isspace():
+            dot -= 1
+        start = dot - 3
+        if word in (at, dot) or start < 1 or text[start:dot].lower() != "dot" or not text[start - 1].isspace():
+            return
+        while start and text[start - 1].isspace():
+            start -= 1
+        if not start or text[start - 1] not in LOCAL_PART:
+            return
+        yield start, word, "."
+        at = start
+
+
 def _spelled_marks(text: str) -> list[tuple[int, int, str]]:
     edits = [(*m.span(), MARKS[m[1].lower()]) for m in BRACKETED.finditer(text)]
-    for at in BARE.finditer(text):
-        edits.append((*at.span(), "@"))
-        end = at.end()
-        while (word := re.compile(r"[A-Za-z0-9-]+").match(text, end)) and (dot := BARE_DOT.match(text, word.end())):
-            edits.append((*dot.span(), "."))
+    edits += [(*m.span(), "@") for m in BARE.finditer(text)]
+    signs = [(start, end) for start, end, new in edits if new == "@"] + [m.span() for m in re.finditer("@", text)]
+    for start, end in signs:
+        edits += _dots_before(text, start)
+        while dot := DOMAIN_DOT.match(text, end):
+            if dot[1]:
+                edits.append((*dot.span(1), "."))
             end = dot.end()
     edits.sort()
     return [e for e, before in zip(edits, [(0, 0, ""), *edits]) if e[0] >= before[1]]
@@ -143,7 +169,8 @@ TRANSDUCERS = (_look_alikes, _spelled_digits, _spelled_marks)
 def personal_spans(text: str | None) -> list[Span]:
     """All identifiers of a whole text, by start and kind; plain ones always stay.
 
-    A disguised one is left out where a plain one of its kind already covers it.
+    A disguised one is left out where a plain one of its kind already covers it,
+    or where it only adds number words to a plain card or phone number.
     """
     text = text or ""
     plain = [Span(start, kind, end, True) for kind, start, end in plain_spans(text)]
@@ -157,7 +184,7 @@ def personal_spans(text: str | None) -> list[Span]:
         last = end - 1
         for step in reversed(steps):
             start, last = step.source(start)[0], step.source(last)[1] - 1
-        if not any(s.kind == kind and s.start <= start and last < s.end for s in plain):
+        if not any(s.kind == kind and s.start <= start and (last < s.end or kind >= 2 and s.start == start) for s in plain):
             hidden.add(Span(start, kind, last + 1, False))
     return sorted([*plain, *hidden])
 

@@ -149,6 +149,10 @@ def test_new_shard_takes_rows_only_into_itself(spark):
         ("ask ann at example dot com please", "email", "ann at example dot com"),
         ("mail jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
         ("call +one two zero two five five five zero one four seven today", "phone", "+one two zero two five five five zero one four seven"),
+        ("call +1 two zero two 555 0147 today", "phone", "+1 two zero two 555 0147"),
+        ("host 10 dot two dot 3 dot 4 is down", "ip", "10 dot two dot 3 dot 4"),
+        ("ask john dot doe at example dot com please", "email", "john dot doe at example dot com"),
+        ("ask ann dot b dot lee (at) example dot com please", "email", "ann dot b dot lee (at) example dot com"),
         ("host １０.2.3.４ is down", "ip", "１０.2.3.４"),
     ],
 )
@@ -166,6 +170,10 @@ def test_clean_text_has_no_personal_data_and_redaction_keeps_the_rest():
     assert personal_data.redact("a x@y.zz b") == "a [EMAIL] b" and personal_data.redact(None) is None
 
 
+def test_number_words_after_a_phone_number_stay():
+    assert personal_data.redact("+1 202 555 0147 one of us") == "[PHONE] one of us"  # made-up number
+
+
 def test_fingerprints_follow_shared_terms(spark):
     texts = [(i, " ".join(f"w{k}" for k in np.random.default_rng(i).choice(4000, 200))) for i in range(300)]
     texts += [(1000 + i, t + " extra") for i, t in texts[:20]] + [(2000, ""), (2001, "")]
