@@ -6,6 +6,9 @@ drawn by hash. For each subset, a document's distinct terms in it are sorted and
 hashed; two documents are alike in a subset if these hashes agree. Long texts
 use sparser subsets than short ones, so that each subset holds few of a text's
 terms and an edit leaves many subsets untouched.
+
+Each fingerprint also has marks of random subsets of all the text's own terms.
+They are compared where one of two texts has hardly a term of the lexicon.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ SUBSETS = 64
 #: Terms are separated by ASCII white space and punctuation.
 BETWEEN = r"""[\x20\x09-\x0D.,;:!?()\[\]"*#$%&|]+"""
 
+#: Stands in place of the level in marks of a text's own terms; sorts after all levels.
+OWN = "ff"
+
 
 def distinct_terms(text: Column | str) -> Column:
     """A text's different words in lower case."""
@@ -25,14 +31,15 @@ def distinct_terms(text: Column | str) -> Column:
 
 
 def band_lexicon(texts: DataFrame, rarest: float = 0.001, commonest: float = 0.05) -> DataFrame:
-    """Hashes of the terms found in a share of the texts between ``rarest`` and ``commonest``.
+    """Hashes of the terms found in a share of the different texts between ``rarest`` and ``commonest``.
 
+    Copies count once, else a large group of them would push its own terms out.
     The lexicon has at most (mean number of distinct terms) / ``rarest`` terms,
     however many texts there are.
     """
-    documents = texts.count()
+    documents = texts.select(F.xxhash64("text")).distinct().count()
     return (
-        texts.select(F.explode(distinct_terms("text")).alias("term"))
+        texts.select("text").distinct().select(F.explode(distinct_terms("text")).alias("term"))
         .groupBy(F.xxhash64("term").alias("term"))
         .count()
         .where(F.col("count").between(rarest * documents, max(1.0, commonest * documents)))
@@ -40,6 +47,14 @@ def band_lexicon(texts: DataFrame, rarest: float = 0.001, commonest: float = 0.0
     )
 
 
+def _own_marks(texts: DataFrame) -> DataFrame:
+    """Replace ``hashes``, sorted hashes of terms, by ``own``: a mark of the first in each of 64 subsets."""
+    subset = lambda term: F.shiftrightunsigned(term, 58)
+    first = lambda term, i: (i == 0) | (subset(term) != subset(F.get("hashes", i - 1)))
+    mark = lambda term: F.format_string(f"{OWN}%02x%04x", subset(term), term.bitwiseAND(F.lit(0xFFFF)))
+    return texts.withColumn("own", F.transform(F.filter("hashes", first), mark)).drop("hashes")
+
+
 def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """Each text's fingerprint as ``marks``: level, subset and hash in hex, sorted.
 
@@ -47,18 +62,16 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
         texts: ``keys``, which identify a text, and ``text``. Where the rows lie
             together by some of the keys already, nothing is shuffled.
         lexicon: ``term`` hashes; its size is bounded, so it is broadcast.
-
-    A text without terms of the lexicon has one hash of all its terms instead.
     """
     ends = F.lit("")  # one more "term" for each text, so that none is lost
     listed = texts.select(*keys, distinct_terms("text").alias("terms"))
-    listed = listed.select(
-        *keys,
-        "terms",
-        F.floor(F.log2(F.size("terms") + 1.0)).cast("int").alias("level"),
-        F.xxhash64(F.sort_array("terms")).alias("whole"),
-    )
-    words = listed.select(*keys, "level", "whole", F.explode(F.concat("terms", F.array(ends))).alias("word"))
+    hashes = F.sort_array(F.transform(F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array(ends)), lambda t: F.xxhash64(t)))
+    listed = _own_marks(listed.withColumn("hashes", hashes))
+    word = lambda term, own: F.struct(term.alias("word"), own.alias("own"))
+    no_marks = F.lit(None).cast("array<string>")
+    every = F.concat(F.transform("terms", lambda t: word(t, no_marks)), F.array(word(ends, F.col("own"))))
+    level = F.floor(F.log2(F.size("terms") + 1.0)).cast("int").alias("level")
+    words = listed.select(*keys, level, F.inline(every))
     known = lexicon.select("term").union(lexicon.sparkSession.range(1).select(F.xxhash64(ends).alias("term")))
     subsets = F.greatest(F.lit(SUBSETS), F.pow(F.lit(2.0), F.col("at")).cast("long"))
     in_subsets = (
@@ -67,21 +80,26 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
         .withColumn("at", F.explode(F.when(F.col("word") == ends, F.array(F.lit(-1))).otherwise(F.array("level", F.col("level") + 1))))
         .withColumn("subset", F.when(F.col("at") < 0, 0).otherwise(F.pmod(F.xxhash64("term", "at"), subsets)))
         .where(F.col("subset") < SUBSETS)
-        .groupBy(*keys, "whole", "at", "subset")
-        .agg(F.xxhash64(F.sort_array(F.collect_set("term"))).alias("of_terms"))
+        .groupBy(*keys, "at", "subset")
+        .agg(F.xxhash64(F.sort_array(F.collect_set("term"))).alias("of_terms"), F.flatten(F.collect_list("own")).alias("own"))
     )
     code = F.format_string("%02x%02x%04x", "at", "subset", F.col("of_terms").bitwiseAND(F.lit(0xFFFF)))
-    marks = F.sort_array(F.collect_list(F.when(F.col("at") >= 0, code)))
-    whole = F.array(F.concat(F.lit("all"), F.hex("whole")))
-    found = in_subsets.groupBy(*keys, "whole").agg(marks.alias("marks"))
-    return found.select(*keys, F.when(F.size("marks") > 0, F.col("marks")).otherwise(whole).alias("marks"))
+    marks = F.concat(F.collect_list(F.when(F.col("at") >= 0, code)), F.flatten(F.collect_list("own")))
+    return in_subsets.groupBy(*keys).agg(F.sort_array(marks).alias("marks"))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of agreeing subsets, from 0 to 1, on the levels that both fingerprints have."""
+    """Share of agreeing subsets, from 0 to 1, on the levels that both fingerprints have.
+
+    Where one has few marks of the lexicon, the subsets of the texts' own terms are compared.
+    """
     a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
     level = lambda mark: F.substring(mark, 1, 2)
-    lowest = F.greatest(level(F.get(a, F.lit(0))), level(F.get(b, F.lit(0))))  # marks are sorted by level
+    of_lexicon = lambda marks: F.filter(marks, lambda m: level(m) != OWN)
+    of_own = lambda marks: F.filter(marks, lambda m: level(m) == OWN)
+    few = lambda marks: 4 * F.size(of_lexicon(marks)) < F.size(of_own(marks))
+    a, b = (F.when(few(a) | few(b), of_own(marks)).otherwise(of_lexicon(marks)) for marks in (a, b))
+    lowest = F.greatest(level(F.get(a, F.lit(0))), level(F.get(b, F.lit(0))))
     highest = F.least(level(F.element_at(a, -1)), level(F.element_at(b, -1)))
     compared = sum(F.size(F.filter(marks, lambda m: level(m).between(lowest, highest))) for marks in (a, b))
     return F.when(compared > 0, 2.0 * F.size(F.array_intersect(a, b)) / compared).otherwise(0.0)

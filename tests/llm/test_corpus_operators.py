@@ -185,6 +185,19 @@ def test_fingerprints_follow_shared_terms(spark):
     assert min(r[0] for r in near.where("a.id < 20").collect()) > 0.8 and max(r[0] for r in far.where("a.id < 299").collect()) < 0.3
 
 
+@pytest.mark.parametrize("ending", ["", " {}"])
+def test_edits_in_a_large_group_of_copies_leave_a_likeness(spark, ending):
+    text = lambda i: " ".join(f"w{k}" for k in np.random.default_rng(i).choice(4000, 200))
+    texts = [(i, text(i)) for i in range(200)] + [(1000 + i, text(999) + ending.format(f"x{i}" * 3)) for i in range(100)]
+    rows = spark.createDataFrame(texts, "id long, text string")
+    lexicon = lexicon_fingerprints.band_lexicon(rows)
+    edited = F.concat(F.substring_index("text", " ", 140), F.lit(" " + " ".join(text(5).split()[:60])))
+    marks = lambda of: lexicon_fingerprints.fingerprints(of.where("id >= 1000"), lexicon, ["id"])
+    pairs = marks(rows).alias("a").join(marks(rows.withColumn("text", edited)).alias("b"), "id")
+    likenesses = [r[0] for r in pairs.select(lexicon_fingerprints.likeness("a.marks", "b.marks")).collect()]
+    assert len(likenesses) == 100 and min(likenesses) > 0.25
+
+
 def test_toxic_words_are_learnt_from_labels(spark):
     rng = np.random.default_rng(5)
     rows, labels = [], []
