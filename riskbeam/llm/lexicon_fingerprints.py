@@ -99,7 +99,13 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     of_own = lambda marks: F.filter(marks, lambda m: level(m) == OWN)
     few = lambda marks: 4 * F.size(of_lexicon(marks)) < F.size(of_own(marks))
     a, b = (F.when(few(a) | few(b), of_own(marks)).otherwise(of_lexicon(marks)) for marks in (a, b))
-    lowest = F.greatest(level(F.get(a, F.lit(0))), level(F.get(b, F.lit(0))))
-    highest = F.least(level(F.element_at(a, -1)), level(F.element_at(b, -1)))
-    compared = sum(F.size(F.filter(marks, lambda m: level(m).between(lowest, highest))) for marks in (a, b))
-    return F.when(compared > 0, 2.0 * F.size(F.array_intersect(a, b)) / compared).otherwise(0.0)
+    once = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # else computed again for each mark
+
+    def share(x: Column) -> Column:
+        lowest = F.greatest(level(F.get(x.a, F.lit(0))), level(F.get(x.b, F.lit(0))))
+        highest = F.least(level(F.element_at(x.a, -1)), level(F.element_at(x.b, -1)))
+        within = lambda marks, at: F.size(F.filter(marks, lambda m: level(m).between(at.lowest, at.highest)))
+        compared = once(F.struct(lowest.alias("lowest"), highest.alias("highest")), lambda at: within(x.a, at) + within(x.b, at))
+        return F.when(compared > 0, 2.0 * F.size(F.array_intersect(x.a, x.b)) / compared).otherwise(0.0)
+
+    return once(F.struct(a.alias("a"), b.alias("b")), share)
