@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.llm import (
+    centroids,
     hash_tree,
     lexicon_fingerprints,
+    line_index,
     mixing,
     neighbours,
     packing,
     quality,
+    ranked_search,
     simhash,
     token_files,
     toxicity,
@@ -174,3 +177,25 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest other vectors by cosine of every vector whose id is divisible by 50."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 64-component vector's cluster among 16 after 3 rounds, with inertia and a hash of its centroid."""
+    clustering = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"), dimensions=64, k=16, rounds=3)
+    components = F.array_join(F.col("components").cast("array<string>"), ",")
+    hashes = clustering.centroids.select("cluster", F.sha2(components, 256).alias("centroid_sha256"))
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+    return centroids.with_inertia(clustering).join(hashes, "cluster").select(*columns)
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because 3 documents or more hold them, and a hash of what stays."""
+    documents = documents_of(spark, tables_dir)
+    index = line_index.insert_documents(line_index.empty_index(spark), documents, least=3, shortest=20)
+    kept = line_index.drop_repeated_lines(documents, index, shortest=20)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def passage_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark passage."""
+    return ranked_search.search(documents_of(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), k=50)
