@@ -25,13 +25,16 @@ def isotonic(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray) -> t
     """Pool adjacent violators: a rising curve of probabilities through binned scores.
 
     Returns the points between which to interpolate: each pool's mean score and
-    its smoothed share of positives.
+    share of positives. One row, half positive, is spread over all bins first,
+    so that no share is exactly 0 or 1 and the curve still never falls.
     """
+    prior = 0.5 / max(len(scores), 1)
     pools: list[list[float]] = []
     for score, positive, count in zip(scores, positives, counts):
-        pools.append([score * count, positive, count])
+        weight = count + 2 * prior
+        pools.append([score * weight, positive + prior, weight])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    total, positive, count = np.array(pools).T
-    return total / count, (positive + 0.5) / (count + 1.0)
+    total, positive, weight = np.array(pools).T
+    return total / weight, positive / weight

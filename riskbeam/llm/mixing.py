@@ -89,6 +89,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, most_repeats: float =
         .agg(nearest["seed"].alias("seed"))
         .select(F.col("of").alias("_of"), F.struct("source_size", "target", "whole", "part", "seed").alias("_mix"))
     )
+    mixes = stored(mixes, "source-mixes")  # of known size, so few sources are broadcast and no text is shuffled
     extra = (_draw(row, F.col("_mix.seed")) < F.col("_mix.part")).cast("long")
     return (
         documents.join(mixes, F.col("source").eqNullSafe(F.col("_of")))

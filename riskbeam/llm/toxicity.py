@@ -130,7 +130,8 @@ def fit_toxicity(
         known.where("label = 0").orderBy(drawn, "labelled").limit(sample)
     )
     texts = (
-        documents.where(F.length("text").between(1, longest))
+        documents.select("doc_id", "text")
+        .where(F.length("text").between(1, longest))
         .join(F.broadcast(chosen.distinct()), F.col("doc_id") == F.col("labelled"))
         .select("doc_id", "text", "label")
         .orderBy(F.xxhash64("doc_id", "text"))

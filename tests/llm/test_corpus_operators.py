@@ -221,6 +221,12 @@ def test_isotonic_curve_rises():
     assert (np.diff(x) > 0).all() and (np.diff(y) > 0).all() and 0 < y.min() and y.max() < 1
 
 
+def test_isotonic_curve_rises_through_pools_of_any_size():
+    _, y = isotonic(np.arange(3.0), np.array([0.0, 1, 1]), np.array([1.0, 1000, 1]))
+    assert (np.diff(y) > 0).all() and y[0] < 0.01
+    assert (np.diff(isotonic(np.arange(500.0), np.arange(500) % 2.0, np.arange(500) % 7 + 1.0)[1]) > 0).all()
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
