@@ -8,6 +8,7 @@ works on all that the step before kept; all but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskbeam.llm import mixing, packing, personal_data, simhash, toxicity
 from riskbeam.llm.queries import documents_of, mix_weights
@@ -34,7 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and thin documents so that sources meet their weights, none over 3 times."""
-    return mixing.repeated(mixing.mix_sources(docs, mix_weights(docs), most_repeats=3.0)).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    return mixing.repeated(mixing.mix_sources(whole, mix_weights(docs), most_repeats=3.0)).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
