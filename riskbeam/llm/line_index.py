@@ -220,7 +220,8 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex, shortest: int =
         .agg(F.collect_set("line").alias("dropped"))
     )
     found = F.col("dropped").isNotNull()
-    return rows.join(stored(dropped, "dropped-lines"), ["id", "hash"], "left").select(
+    # The lines to drop grow with the documents, so they are merged and never broadcast.
+    return rows.join(dropped.hint("merge"), ["id", "hash"], "left").select(
         "doc_id",
         F.coalesce(_without_lines(F.when(found, F.col("text")), F.coalesce("dropped", F.array().cast("array<int>"))), "text").alias("text"),
         (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),

@@ -9,6 +9,8 @@ Exact income medians come from a separate distributed selection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,8 +120,10 @@ def gold_ordered(gold: DataFrame) -> DataFrame:
     return gold.orderBy("customer_id")
 
 
-def gold_partials(silver: DataFrame, amount_scale: int = 2, ratio_scale: int = 4) -> DataFrame:
-    """Mergeable per-customer state of the Gold aggregates (all but medians).
+def gold_partials(
+    silver: DataFrame, amount_scale: int = 2, ratio_scale: int = 4, by: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """Mergeable state of the Gold aggregates (all but medians) per customer, or per group ``by``.
 
     Counts, exact decimal sums and the label maximum combine by sum and max,
     so partials of separate batches merge into exactly the aggregates of
@@ -127,7 +131,7 @@ def gold_partials(silver: DataFrame, amount_scale: int = 2, ratio_scale: int = 4
     """
     return (
         silver.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy(*by)
         .agg(
             F.count("transaction_id").alias("n_transactions"),
             F.sum(F.col("amount").cast(f"decimal(20,{amount_scale})")).alias("sum_amount"),
@@ -144,10 +148,10 @@ def gold_partials(silver: DataFrame, amount_scale: int = 2, ratio_scale: int = 4
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial rows of the same customer (sums add, maxima take the max)."""
-    sums = [c for c in partials.columns if c not in ("customer_id", "max_default")]
-    return partials.groupBy("customer_id").agg(
+def merge_partials(partials: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Combine partial rows of the same customer or group (sums add, maxima take the max)."""
+    sums = [c for c in partials.columns if c not in (*by, "max_default")]
+    return partials.groupBy(*by).agg(
         *[F.sum(c).alias(c) for c in sums], F.max("max_default").alias("max_default")
     )
 
@@ -168,11 +172,10 @@ def median_from_counts(counts: DataFrame, name: str) -> DataFrame:
     )
 
 
-def gold_from_partials(partials: DataFrame, income_counts: DataFrame, age_counts: DataFrame) -> DataFrame:
-    """Gold rows from merged partials and value counts; equal to gold_aggregate."""
-    merged = merge_partials(partials)
-    rows = merged.select(
-        "customer_id",
+def rates_from_partials(merged: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Gold's counts, sums, means and label, one row per merged partial row."""
+    return merged.select(
+        *by,
         F.col("n_transactions").cast("bigint").alias("transaction_count"),
         F.coalesce(F.col("sum_amount").cast("double"), F.lit(0.0)).alias("total_amount"),
         (F.col("sum_amount").cast("double") / F.col("n_amount")).alias("avg_amount"),
@@ -182,6 +185,11 @@ def gold_from_partials(partials: DataFrame, income_counts: DataFrame, age_counts
         (F.col("sum_fraud").cast("double") / F.col("n_fraud")).alias("fraud_rate"),
         F.col("max_default").alias("default_label"),
     )
+
+
+def gold_from_partials(partials: DataFrame, income_counts: DataFrame, age_counts: DataFrame) -> DataFrame:
+    """Gold rows from merged partials and value counts; equal to gold_aggregate."""
+    rows = rates_from_partials(merge_partials(partials))
     incomes = exact_medians(income_counts, "customer_id", "value", "income", weight="n")
     rows = rows.join(incomes, on="customer_id", how="left")
     rows = rows.join(median_from_counts(age_counts, "age"), on="customer_id", how="left")

@@ -8,6 +8,8 @@ is *not* replaced by a later, complete copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def dedup_first_seen(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     )
 
 
-def clean_first_copies(first_rows: DataFrame) -> DataFrame:
-    """Silver cleaning of rows that already won deduplication."""
+def clean_first_copies(first_rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Silver cleaning of rows that already won deduplication; ``also`` names further columns to keep."""
     rows = first_rows.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS})
     rows = rows.where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
     amount = clip_lower("amount", 0.0)
@@ -66,7 +68,7 @@ def clean_first_copies(first_rows: DataFrame) -> DataFrame:
             "amount_to_income": clip_upper(amount / income_floor, 10.0),
             "risk_velocity_interaction": velocity * (F.lit(1.0) + F.col("balance_ratio")),
         }
-    ).select(*SILVER_COLUMNS)
+    ).select(*SILVER_COLUMNS, *also)
 
 
 def silver_clean(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -74,6 +76,11 @@ def silver_clean(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     return clean_first_copies(dedup_first_seen(feed, feed_files))
 
 
+def silver_with_files(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Silver rows with the ``file_id`` that delivered them and its ``arrived_at``, null for unknown files."""
+    return with_arrival(clean_first_copies(dedup_first_seen(feed, feed_files), also=["file_id"]), feed_files)
+
+
 def quarantine_rejects(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Every raw row that Silver drops, with the reason.
 

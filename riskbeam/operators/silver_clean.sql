@@ -1,2 +1,2 @@
 -- uses: silver_rows
-SELECT * FROM silver_rows
+SELECT * EXCLUDE (file_id, arrived_at) FROM silver_rows

@@ -14,7 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
-from riskbeam.operators import classifier, conform, evaluation, features, feed_quality, gold, labels, scores, segments, serving, silver
+from riskbeam.operators import (
+    classifier,
+    conform,
+    drift,
+    evaluation,
+    features,
+    feed_quality,
+    gold,
+    history,
+    labels,
+    markets,
+    scores,
+    segments,
+    serving,
+    silver,
+)
 from riskbeam.plans import medallion, modeling
 from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
@@ -421,3 +436,34 @@ def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write Bronze, Silver and Gold of the feed and report each layer."""
     feed, files = _feed(spark, tables_dir)
     return medallion.medallion_run(spark, feed, files, job_dir(spark, "medallion"))
+
+
+def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score with a known outcome and the customer's features as known when it was published."""
+    return history.point_in_time_training_set(silver.silver_with_files(*_feed(spark, tables_dir)), _effective(spark, tables_dir))
+
+
+def restate_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose total changes once each transaction counts with its last valid amount."""
+    return history.restate_corrections(*_feed(spark, tables_dir), silver_table(spark, tables_dir))
+
+
+def score_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered files behind each customer's Gold row, with the rows and amount each gave."""
+    feed, files = _feed(spark, tables_dir)
+    return history.score_lineage(silver.silver_with_files(feed, files), files)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, baseline: str = "2026-01", current: str = "2026-03") -> DataFrame:
+    """How far each model feature's distribution over customers moved between two months."""
+    return drift.feature_drift(_silver_once(spark, tables_dir), baseline, current)
+
+
+def exposure_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, customers, fraud and default rates by country and channel, with subtotals."""
+    return markets.exposure_by_market(silver_table(spark, tables_dir))
+
+
+def model_bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default and error rates of each version's decisions, per age band and per country."""
+    return markets.model_bias_report(_effective(spark, tables_dir), _silver_once(spark, tables_dir))
