@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskbeam.llm.tables import stored
@@ -167,8 +167,8 @@ def centroid_table(centres: DataFrame, dimensions: int) -> DataFrame:
 
 def with_inertia(clustering: Clustering) -> DataFrame:
     """Members with their cluster's and the whole inertia: sums of squared distances, null beyond 64 bits."""
-    by_cluster = clustering.members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    by_cluster = stored(by_cluster, "inertia")
-    total = by_cluster.agg(F.count_if(F.col("cluster_inertia").isNull()).alias("n"), F.try_sum("cluster_inertia").alias("inertia"))
-    total = total.select(F.when(F.col("n") == 0, F.col("inertia")).alias("inertia"))
-    return clustering.members.join(by_cluster.join(total), "cluster")
+    every = Window.partitionBy()  # over one row for each cluster
+    sums = clustering.members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    whole = F.count_if(F.col("cluster_inertia").isNull()).over(every) == 0
+    sums = sums.withColumn("inertia", F.when(whole, F.try_sum("cluster_inertia").over(every)))
+    return clustering.members.join(sums, "cluster")
