@@ -30,7 +30,7 @@ from riskbeam.operators import (
     serving,
     silver,
 )
-from riskbeam.plans import medallion, modeling
+from riskbeam.plans import medallion, modeling, release
 from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
 
@@ -45,6 +45,11 @@ def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, tables_dir), read_feed_files(spark, tables_dir)
 
 
+def _tables_of(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job keeps tables that later runs over the same input tables replace."""
+    return job_dir(spark, job, f"table-{zlib.crc32(tables_dir.encode()):08x}")
+
+
 def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_clean(*_feed(spark, tables_dir))
 
@@ -262,8 +267,7 @@ def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving table after merging every released version, applied in time order."""
     effective = _effective(spark, tables_dir)
     released = effective.where(~F.col("model_version").endswith(scores.CANDIDATE_SUFFIX))
-    table = f"table-{zlib.crc32(tables_dir.encode()):08x}"  # one serving table per set of input tables
-    return modeling.upsert_serving(spark, released, job_dir(spark, "serving_upsert", table))
+    return modeling.upsert_serving(spark, released, _tables_of(spark, "serving_upsert", tables_dir))
 
 
 def serving_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,9 +437,24 @@ def publish_scores(
 
 
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write Bronze, Silver and Gold of the feed and report each layer."""
+    """Write Bronze, Silver and Gold of the feed, replacing those of the last run, and report each layer."""
+    feed, files = _feed(spark, tables_dir)
+    return medallion.medallion_run(spark, feed, files, _tables_of(spark, "medallion", tables_dir))
+
+
+def retention_purge(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
+    """Write the layers without transactions from before the cutoff and report what each still holds."""
     feed, files = _feed(spark, tables_dir)
-    return medallion.medallion_run(spark, feed, files, job_dir(spark, "medallion"))
+    return medallion.retention_purge(spark, feed, files, cutoff, _tables_of(spark, "retention", tables_dir))
+
+
+def release_risk_model(
+    spark: SparkSession, tables_dir: str, model_version: str = serving.DEFAULT_MODEL_VERSION, release_date: str = "2026-04-01"
+) -> DataFrame:
+    """Train both models and publish their scores only if every approved threshold is met."""
+    thresholds = read_table(spark, tables_dir, "approval_thresholds")
+    out_dir = _tables_of(spark, "releases", tables_dir)
+    return release.release_risk_model(spark, _gold_once(spark, tables_dir), thresholds, model_version, release_date, out_dir)
 
 
 def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

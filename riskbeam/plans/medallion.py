@@ -5,22 +5,26 @@ layer's table is the exact input of the next and a failure part-way leaves
 earlier layers readable. Reading the written layer also cuts the lineage:
 Gold does not recompute Silver from the raw feed.
 
-Nothing here deletes earlier output. A run writes its layers to a folder of
-its own; score versions are an append-only log in which the newest
-publication of a version is the current one.
+Nothing here deletes earlier output. A layer is one table at a fixed location,
+and writing it again adds a snapshot that replaces the last one for readers
+(see :mod:`riskbeam.sources.snapshots`). Score versions are an append-only log
+in which the newest publication of a version is the current one.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from riskbeam.functions.expressions import parse_event_time
 from riskbeam.operators import gold, serving, silver
 from riskbeam.sources import jdbc
+from riskbeam.sources.snapshots import Replaced, replace_table
 from riskbeam.sources.tables import FEED_SCHEMA
 
 
@@ -31,21 +35,57 @@ def write_layer(frame: DataFrame, path: str) -> DataFrame:
 
 
 def medallion_run(spark: SparkSession, feed: DataFrame, feed_files: DataFrame, out_dir: str) -> DataFrame:
-    """Write Bronze, Silver and Gold under ``out_dir``; one row per layer.
+    """Write Bronze, Silver and Gold under ``out_dir``, replacing the layers there; one row per layer.
 
-    ``out_dir`` is a new folder for this run; the run's layers supersede
-    those of earlier runs, which stay readable in their own folders. Returns
-    (layer, path, rows) with each layer's row count read from the written
-    table.
+    Returns (layer, path, rows): where the layer's rows are stored and how
+    many there are. Running again on the same feed gives the same rows.
     """
-    paths = {layer: os.path.join(out_dir, layer) for layer in ("bronze", "silver", "gold")}
-    bronze = write_layer(feed.select(*[f.name for f in FEED_SCHEMA.fields]), paths["bronze"])
-    silver_rows = write_layer(silver.silver_clean(bronze, feed_files), paths["silver"])
-    gold_rows = write_layer(gold.gold_aggregate(silver_rows), paths["gold"])
-    counts = [(layer, paths[layer], frame.count()) for layer, frame in (("bronze", bronze), ("silver", silver_rows), ("gold", gold_rows))]
+    layers = write_layers(feed, feed_files, out_dir)
+    counts = [(layer, table.path, table.count) for layer, table in layers.items()]
     return spark.createDataFrame(counts, "layer string, path string, rows bigint")
 
 
+def write_layers(feed: DataFrame, feed_files: DataFrame, out_dir: str) -> dict[str, Replaced]:
+    """Replace the tables ``bronze``, ``silver`` and ``gold``; each is made from the one just written."""
+    bronze = replace_table(feed.select(*[f.name for f in FEED_SCHEMA.fields]), os.path.join(out_dir, "bronze"))
+    silver_rows = replace_table(silver.silver_clean(bronze.rows, feed_files), os.path.join(out_dir, "silver"))
+    gold_rows = replace_table(gold.gold_aggregate(silver_rows.rows), os.path.join(out_dir, "gold"))
+    return {"bronze": bronze, "silver": silver_rows, "gold": gold_rows}
+
+
+def retention_purge(spark: SparkSession, feed: DataFrame, feed_files: DataFrame, cutoff: str, out_dir: str) -> DataFrame:
+    """Write the layers without transactions from before ``cutoff`` (UTC); one row per layer.
+
+    A line expires with its own event time or with that of any other copy of
+    its transaction. Lines without a readable time stay unless a copy has
+    expired. Snapshots written before the purge may still hold expired rows;
+    removing them is up to the operator.
+
+    Returns (layer, rows_before, rows_after, earliest_event).
+    """
+    expired = F.coalesce(parse_event_time("event_ts") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    gone = feed.where(expired & F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    kept = feed.where(~expired).join(gone, "transaction_id", "left_anti")
+    layers = write_layers(kept, feed_files, out_dir)
+    silver_before = silver.silver_clean(feed, feed_files).agg(F.count(F.lit(1)), F.count_distinct("customer_id")).first()
+    before = {"bronze": feed.count(), "silver": silver_before[0], "gold": silver_before[1]}
+    earliest = {
+        "bronze": layers["bronze"].rows.agg(F.min(parse_event_time("event_ts")).alias("earliest_event")),
+        "silver": layers["silver"].rows.agg(F.min("event_ts").alias("earliest_event")),
+    }
+    earliest["gold"] = earliest["silver"]  # Gold's customers are those of Silver, all of whose rows have one
+    reports = [
+        earliest[layer].select(
+            F.lit(layer).alias("layer"),
+            F.lit(before[layer]).cast("bigint").alias("rows_before"),
+            F.lit(table.count).cast("bigint").alias("rows_after"),
+            "earliest_event",
+        )
+        for layer, table in layers.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def publish_scores(
     spark: SparkSession,
     gold_rows: DataFrame,
@@ -69,20 +109,32 @@ def publish_scores(
     """
     rows = serving.serving_input(gold_rows, model_version, scored_at, segments)
     published, rejects = serving.split_publishable(rows)
-    publication = [F.lit(uuid.uuid4().hex).alias("publication"), F.current_timestamp().alias("published_at")]
-    versions_path = os.path.join(out_dir, "score_versions")
-    published.select("*", *publication).write.mode("append").partitionBy("model_version").parquet(versions_path)
-    rejects.select("*", F.lit(model_version).alias("model_version"), *publication).write.mode("append").partitionBy(
+    publication = uuid.uuid4().hex
+    rejects.select("*", F.lit(model_version).alias("model_version"), *_stamp(publication)).write.mode("append").partitionBy(
         "model_version"
     ).parquet(os.path.join(out_dir, "score_rejects"))
-    record = spark.range(1).select(F.lit(model_version).alias("model_version"), *publication)
-    record.write.mode("append").parquet(os.path.join(out_dir, "publications"))
+    publish_version(published, model_version, out_dir, publication)
     stored = current_versions(spark, out_dir, published.schema).where(F.col("model_version") == model_version)
     if serving_url:
         jdbc.write_table(stored, serving_url, properties=serving_properties, keep_definition=True)
     return stored
 
 
+def _stamp(publication: str) -> list[Column]:
+    return [F.lit(publication).alias("publication"), F.current_timestamp().alias("published_at")]
+
+
+def publish_version(rows: DataFrame, model_version: str, out_dir: str, publication: str) -> None:
+    """Add one version's rows to the versioned table, then the record that makes them current.
+
+    Until the record is written, readers see the version's earlier rows.
+    """
+    versions_path = os.path.join(out_dir, "score_versions")
+    rows.select("*", *_stamp(publication)).write.mode("append").partitionBy("model_version").parquet(versions_path)
+    record = rows.sparkSession.range(1).select(F.lit(model_version).alias("model_version"), *_stamp(publication))
+    record.write.mode("append").parquet(os.path.join(out_dir, "publications"))
+
+
 def current_versions(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """Each published version's rows from its newest publication.
 
@@ -93,4 +145,4 @@ def current_versions(spark: SparkSession, out_dir: str, schema: StructType) -> D
     )
     publications = spark.read.parquet(os.path.join(out_dir, "publications"))
     newest = publications.groupBy("model_version").agg(F.max_by("publication", "published_at").alias("publication"))
-    return log.join(newest, on=["model_version", "publication"], how="left_semi").select(*serving.SERVING_NAMES)
+    return log.join(newest, on=["model_version", "publication"], how="left_semi").select(*schema.names)
