@@ -6,7 +6,7 @@ operator's result, one row per document, piece or neighbour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbeam.llm import (
@@ -31,6 +31,10 @@ from riskbeam.session import job_dir
 from riskbeam.sources.tables import read_table
 
 
+#: Stands for a null id, which sorts first.
+NO_ID = -(2**63)
+
+
 def documents_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
@@ -114,40 +118,66 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def with_next_text(texts: DataFrame, per_range: int = 2048) -> DataFrame:
+    """Each text with the next one in descending id order; the first follows the last.
+
+    Ids are cut into ranges, and texts are shuffled once, by range. Only the
+    last text of a range has its next one elsewhere: in the table of each
+    range's first text.
+
+    Args:
+        texts: ``id``, ``hash`` and ``text``; rows with equal id and hash count once.
+        per_range: how many texts a range should hold; uneven ids make uneven ranges.
+
+    Returns:
+        The rows with ``range``, ``next_id``, ``next_hash`` and ``next_text``.
+    """
+    known = F.col("id") > NO_ID
+    low, high, n = texts.agg(F.min(F.when(known, F.col("id"))), F.max("id"), F.count_if(known)).first()
+    width = max(1.0, (high - low + 1) * per_range / n) if n else 1.0
+    texts = texts.withColumn("range", F.floor(F.col("id") / F.lit(width)))
+
+    first = F.max(F.struct("id", F.bitwise_not("hash").alias("not_hash"))).alias("first")  # ties go to the smaller hash
+    down = Window.partitionBy().orderBy(F.desc("range"))  # over one row for each range
+    following = F.coalesce(F.lead("first").over(down), F.first("first").over(down)).alias("next")
+    edges = stored(texts.groupBy("range").agg(first).select("range", following), "range-edges").select(
+        F.col("range").alias("of"), F.col("next.id").alias("id"), F.bitwise_not("next.not_hash").alias("hash")
+    )
+    edges = stored(
+        texts.join(edges, ["id", "hash"]).groupBy("of").agg(F.first(F.struct("id", "hash", "text")).alias("edge")), "range-edges"
+    ).withColumnRenamed("of", "range")
+
+    order = Window.partitionBy("range").orderBy(F.desc("id"), "hash")
+    again = (F.lag("id").over(order) == F.col("id")) & (F.lag("hash").over(order) == F.col("hash"))
+    once = texts.withColumn("again", F.coalesce(again, F.lit(False))).where(~F.col("again")).drop("again")
+    within = once.withColumn("next", F.lead(F.struct("id", "hash", "text")).over(order))
+    nearest = within.join(edges, "range").withColumn("next", F.coalesce("next", "edge"))
+    return nearest.select("range", "id", "hash", "text", *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("id", "hash", "text")])
+
+
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document as it is and with its last third replaced, and how alike they are.
 
     The new ending is the beginning of the next document in descending id order.
     Rows with equal id and text are one document here; each gets its result.
     """
-    no_id = F.lit(-(2**63))  # nulls would not meet in a join
+    no_id = F.lit(NO_ID)  # nulls would not meet in a join
     rows = documents_of(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = rows.select(F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("hash"), "text")
     lexicon = stored(lexicon_fingerprints.band_lexicon(texts), "lexicon")
 
-    order = numbered(texts.select("id", "hash", F.length("text").alias("n")).distinct(), [F.desc("id"), F.col("hash")], "position")
-    following = order.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("position").alias("at"))
-    after = F.pmod(F.col("position") + 1, F.lit(max(1, order.count())))
-    pairs = stored(order.join(following, F.col("at") == after).drop("at", "position"), "next-documents")
-
-    heads = (
-        texts.join(pairs.withColumnsRenamed({"id": "of_id", "hash": "of_hash", "next_id": "id", "next_hash": "hash"}), ["id", "hash"])
-        .select(F.col("of_id").alias("id"), F.col("of_hash").alias("hash"), F.left("text", F.floor(F.col("n") / 3).cast("int")).alias("head"))
-        .groupBy("id", "hash")
-        .agg(F.first("head").alias("head"))
-    )
     length = F.length("text")
-    edited = F.concat(F.left("text", length - F.floor(length / 3).cast("int")), "head")
-    versions = texts.join(heads, ["id", "hash"]).select(
-        "id", "hash", F.posexplode(F.array("text", edited)).alias("version", "text")
-    )
-    keys = ["id", "hash", "version", "n_chars", "sha256"]
+    third = F.floor(length / 3).cast("int")
+    edited = F.concat(F.left("text", length - third), F.left("next_text", third))
+    document, following = ["range", "id", "hash"], ["next_id", "next_hash"]
+    versions = with_next_text(texts).select(*document, *following, F.posexplode(F.array("text", edited)).alias("version", "text"))
     versions = versions.withColumns({"n_chars": F.length("text").cast("long"), "sha256": F.sha2("text", 256)})
     of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
     marked = stored(
-        lexicon_fingerprints.fingerprints(versions, lexicon, keys)
-        .groupBy("id", "hash")
+        lexicon_fingerprints.fingerprints(versions, lexicon, [*document, "version"], [*following, "n_chars", "sha256"])
+        .groupBy(*document)
         .agg(
+            *[F.first(c).alias(c) for c in following],
             of(0, "n_chars").alias("n_chars"),
             of(1, "sha256").alias("edited_sha256"),
             of(0, "marks").alias("marks"),
@@ -156,19 +186,15 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "text-marks",
     )
     next_marks = marked.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("marks").alias("next_marks"))
-    compared = (
-        marked.join(pairs.drop("n"), ["id", "hash"])
-        .join(next_marks, ["next_id", "next_hash"])
-        .select(
-            "id",
-            "hash",
-            "n_chars",
-            "edited_sha256",
-            F.array_join("marks", "").alias("fingerprint"),
-            F.array_join("edited_marks", "").alias("edited_fingerprint"),
-            lexicon_fingerprints.likeness("marks", "edited_marks").alias("near_edited"),
-            lexicon_fingerprints.likeness("marks", "next_marks").alias("near_next"),
-        )
+    compared = marked.join(next_marks, ["next_id", "next_hash"]).select(
+        "id",
+        "hash",
+        "n_chars",
+        "edited_sha256",
+        F.array_join("marks", "").alias("fingerprint"),
+        F.array_join("edited_marks", "").alias("edited_fingerprint"),
+        lexicon_fingerprints.likeness("marks", "edited_marks").alias("near_edited"),
+        lexicon_fingerprints.likeness("marks", "next_marks").alias("near_next"),
     )
     every = rows.select("doc_id", F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("hash"))
     return every.join(compared, ["id", "hash"]).drop("id", "hash")

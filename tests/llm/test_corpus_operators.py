@@ -198,6 +198,18 @@ def test_edits_in_a_large_group_of_copies_leave_a_likeness(spark, ending):
     assert len(likenesses) == 100 and min(likenesses) > 0.25
 
 
+def test_a_short_text_is_like_a_longer_one_that_holds_most_of_it(spark):
+    term = lambda i: f"w{i % 3000}"
+    texts = [(i, " ".join(term(i * 37 + k * k) for k in range(150))) for i in range(400)]
+    short = [(1000 + i, " ".join(term(i * 101 + k) for k in range(29))) for i in range(40)]
+    long = [(2000 + i - 1000, text + " " + " ".join(term(i * 977 + 5 * k) for k in range(47))) for i, text in short]
+    rows = spark.createDataFrame(texts + short + long, "id long, text string")
+    marks = lexicon_fingerprints.fingerprints(rows, lexicon_fingerprints.band_lexicon(rows), ["id"])
+    pairs = marks.alias("a").join(marks.alias("b"), F.expr("b.id = a.id + 1000 AND a.id BETWEEN 1000 AND 1999"))
+    found = [r[0] for r in pairs.select(lexicon_fingerprints.likeness("a.marks", "b.marks")).collect()]
+    assert len(found) == 40 and min(found) > 0
+
+
 def test_toxic_words_are_learnt_from_labels(spark):
     rng = np.random.default_rng(5)
     rows, labels = [], []
