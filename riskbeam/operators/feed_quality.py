@@ -270,3 +270,16 @@ def velocity_recheck(silver: DataFrame) -> DataFrame:
         F.col("_prior").alias("recomputed_velocity"),
         (F.col("reported_velocity") - F.col("_prior")).alias("difference"),
     )
+
+
+def memo_by_schema_version(feed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Lines with a memo, and memo lengths in characters, per source system and schema version."""
+    files = feed_files.select("file_id", "source_system", "schema_version")
+    return feed.select("file_id", F.length("memo").cast("bigint").alias("_chars")).join(files, "file_id", "left").groupBy(
+        "source_system", "schema_version"
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("_chars").alias("memo_lines"),
+        F.avg("_chars").alias("avg_chars"),
+        F.max("_chars").alias("max_chars"),
+    )

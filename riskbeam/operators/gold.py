@@ -259,3 +259,14 @@ def customer_medians_approx(silver: DataFrame, accuracy: int = 1_000, exact_limi
         .otherwise(F.col("_approx_age"))
         .alias("age_median"),
     )
+
+
+def risk_drivers(gold: DataFrame) -> DataFrame:
+    """The points that balance, fraud, late payments and velocity add to each customer's risk score."""
+    late_ratio = clip_upper(F.col("late_payment_count") / clip_lower("transaction_count", 1), 1.0)
+    shares = [F.col("avg_balance_ratio"), F.col("fraud_rate"), late_ratio, clip_upper(F.col("avg_velocity_24h") / VELOCITY_CAP, 1.0)]
+    drivers = ["balance", "fraud", "late_payment", "velocity"]
+    points = {f"{d}_points": F.lit(100 * weight) * share for d, weight, share in zip(drivers, RISK_WEIGHTS, shares)}
+    named = F.array(*[F.struct(F.col(f"{d}_points").alias("points"), F.lit(d).alias("driver")) for d in drivers])
+    known = F.filter(named, lambda d: d.points.isNotNull())
+    return gold.withColumns(points).select("customer_id", "risk_score", *points, F.array_max(known)["driver"].alias("main_driver"))

@@ -238,3 +238,37 @@ def score_drift_psi(
     floor_from = F.when(F.col("from_share") == 0, F.lit(PSI_FLOOR)).otherwise(F.col("from_share"))
     floor_to = F.when(F.col("to_share") == 0, F.lit(PSI_FLOOR)).otherwise(F.col("to_share"))
     return shares.withColumn("contribution", (floor_to - floor_from) * F.log(floor_to / floor_from))
+
+
+def released(scores: DataFrame) -> DataFrame:
+    """Scores of released versions; candidates are left out."""
+    return scores.where(~F.col("model_version").endswith(CANDIDATE_SUFFIX))
+
+
+def score_backfill_gaps(gold: DataFrame, score_log: DataFrame) -> DataFrame:
+    """Gold customers whom the latest released version didn't score, with their last released score if any."""
+    log = released(score_log)
+    publication = F.struct("scored_at", "model_version")  # ties go to the later version
+    latest = log.agg(F.max(publication)["model_version"].alias("model_version"))
+    scored = log.join(F.broadcast(latest), "model_version", "left_semi").select("customer_id")
+    last = log.groupBy("customer_id").agg(F.max(publication).alias("_last"))
+    return gold.join(scored, "customer_id", "left_anti").join(last, "customer_id", "left").select(
+        "customer_id",
+        "transaction_count",
+        "risk_score",
+        F.col("_last.model_version").alias("last_version"),
+        F.col("_last.scored_at").alias("last_scored_at"),
+    )
+
+
+def segment_stability(effective: DataFrame) -> DataFrame:
+    """How many of each customer's released scores kept the segment of the score before; unknown ones are passed over."""
+    earlier = Window.partitionBy("customer_id").orderBy("scored_at", "model_version").rowsBetween(Window.unboundedPreceding, -1)
+    rows = released(effective).withColumn("_previous", F.last("segment_id", ignorenulls=True).over(earlier))
+    newest = F.max(F.when(F.col("segment_id").isNotNull(), F.struct("scored_at", "model_version", "segment_id")))
+    return rows.groupBy("customer_id").agg(
+        F.count("segment_id").alias("versions"),
+        F.count_if(F.col("segment_id") == F.col("_previous")).alias("kept"),
+        F.count_distinct("segment_id").alias("segments"),
+        newest["segment_id"].alias("current_segment"),
+    )

@@ -486,3 +486,23 @@ def exposure_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default and error rates of each version's decisions, per age band and per country."""
     return markets.model_bias_report(_effective(spark, tables_dir), _silver_once(spark, tables_dir))
+
+
+def risk_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points that balance, fraud, late payments and velocity add to each customer's risk score."""
+    return gold.risk_drivers(gold_table(spark, tables_dir))
+
+
+def score_backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold customers whom the latest released score version misses."""
+    return scores.score_backfill_gaps(gold_table(spark, tables_dir), read_score_log(spark, tables_dir))
+
+
+def segment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each customer's segment stayed the same from one released version to the next."""
+    return scores.segment_stability(_effective(spark, tables_dir))
+
+
+def memo_by_schema_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with a memo, and memo lengths, per source system and schema version."""
+    return feed_quality.memo_by_schema_version(*_feed(spark, tables_dir))

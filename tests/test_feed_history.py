@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskbeam.operators import drift, history, markets, silver
+from riskbeam.operators import drift, feed_quality, gold, history, markets, silver
 from riskbeam.plans import jobs, medallion, release
 from riskbeam.sources.snapshots import read_snapshot, replace_table
 from riskbeam.sources.tables import FEED_SCHEMA
@@ -164,6 +164,27 @@ def test_model_bias_report(spark):
     )
 
 
+def test_duplicate_conflicts(spark):
+    nan = float("nan")
+    lines = [
+        line(1, 1, 1, 1, 10.0), line(2, 1, 1, 1, 12.0, country="FR"), line(3, 1, 1, 1, 10.0),
+        line(1, 2, 2, 1, nan), line(2, 2, 2, 1, nan), line(1, 3, None, 1, 1.0), line(1, 4, None, 1, 2.0),
+    ]
+    found = feed_quality.duplicate_conflicts(spark.createDataFrame(lines, FEED_SCHEMA))
+    assert rows(found, "transaction_id", "copies", "versions", "fields") == [(1, 3, 2, ["amount", "country"])]
+
+
+def test_label_prevalence(spark):
+    cleaned = silver_of(spark, [line(1, 1, 1, 1, 1.0, fraud=1), line(1, 2, 2, 1, 1.0, fraud=0, default=1), line(1, 3, 3, 2, 1.0)])
+    found = feed_quality.label_prevalence(cleaned, gold.gold_aggregate(cleaned))
+    assert rows(found, "level", "label", "total", "positives", "unknown", "rate") == [
+        ("customer", "default_label", 2, 1, 1, 1.0),
+        ("customer", "fraud_flag", 2, 1, 1, 1.0),
+        ("transaction", "default_label", 3, 1, 2, 1.0),
+        ("transaction", "fraud_flag", 3, 1, 1, 0.5),
+    ]
+
+
 def test_expiry_takes_all_copies_of_a_transaction(spark, files, tmp_path):
     lines = [
         line(1, 1, 1, 1, 1.0, event="2026-02-03"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
-from riskbeam.operators import feed_quality, scores
+from riskbeam.operators import evaluation, feed_quality, gold, labels, scores
 
 FEBRUARY, MARCH = "rf-2026.02.0", "rf-2026.03.0"
 
@@ -132,3 +133,77 @@ def test_late_arrivals(feed, files):
         ("core", dt.date(2026, 1, 1), 6, 4, 60.0),
         ("web", dt.date(2026, 1, 2), 1, 0, -6.0),
     ]
+
+
+def test_backfill_gaps(spark, log):
+    customers = spark.createDataFrame([(i, i, 1.0) for i in (1, 3, 4, 5)], "customer_id long, transaction_count long, risk_score double")
+    candidate = log.limit(1).selectExpr("5L AS customer_id", "'rf-2026.09.0-rc' AS model_version", *log.columns[2:])
+    found = scores.score_backfill_gaps(customers, log.unionByName(candidate))
+    assert [(r.customer_id, r.last_version) for r in found.orderBy("customer_id").collect()] == [(4, FEBRUARY), (5, None)]
+
+
+def test_segment_stability(spark):
+    segments = {1: [2, 2, None, 2, 1], 2: [None], 3: [0]}
+    published = [(c, f"v{i}", s, day(1, i + 1)) for c, of in segments.items() for i, s in enumerate(of)]
+    published.append((3, "v9-rc", 3, day(2, 1)))
+    frame = spark.createDataFrame(published, "customer_id long, model_version string, segment_id int, scored_at timestamp")
+    columns = ["customer_id", "versions", "kept", "segments", "current_segment"]
+    assert rows(scores.segment_stability(frame), *columns) == [(1, 4, 2, 2, 1), (2, 0, 0, 0, None), (3, 1, 0, 1, 0)]
+
+
+def test_memo_lengths(spark):
+    memos = [(1, "café"), (1, ""), (1, None), (2, None), (9, " 東京 ")]  # file 9 is unknown
+    feed = spark.createDataFrame(memos, "file_id long, memo string")
+    manifest = spark.createDataFrame([(1, "web", 2), (2, "web", 1)], "file_id long, source_system string, schema_version int")
+    found = feed_quality.memo_by_schema_version(feed, manifest)
+    columns = ["source_system", "schema_version", "lines", "memo_lines", "avg_chars", "max_chars"]
+    assert rows(found, *columns) == [("web", 1, 1, 0, None, None), ("web", 2, 3, 2, 2.0, 4), (None, None, 1, 1, 4.0, 4)]
+
+
+def test_risk_drivers_and_ranking(spark):
+    columns = "customer_id long, transaction_count long, total_amount double, late_payment_count long, avg_balance_ratio double, "
+    customers = spark.createDataFrame(
+        [(1, 4, 1.0, 1, 0.5, 0.0, 10.0, 30.5), (2, 0, 2.0, 3, None, 0.5, 90.0, None), (3, 1, 3.0, 0, 0.5, 0.0, 10.0, 30.5), (4, 1, 0.0, 0, 1.0, 1.0, 0.0, 62.0)],
+        columns + "fraud_rate double, avg_velocity_24h double, risk_score double",
+    )
+    points = gold.risk_drivers(customers).orderBy("customer_id").collect()
+    assert tuple(points[0]) == (1, 30.5, 17.0, 0.0, 5.5, 8.0, "balance")
+    assert tuple(points[1]) == (2, None, None, pytest.approx(14.0), 22.0, 16.0, "late_payment")
+    assert [(r["rank"], r.customer_id) for r in gold.top_risk_customers(customers, 2).collect()] == [(1, 4), (2, 1)]
+    assert [r.customer_id for r in gold.gold_ordered(customers.orderBy("risk_score")).collect()] == [1, 2, 3, 4]
+
+
+def test_half_counts_as_a_default(spark):
+    frame = spark.createDataFrame([(1, "v", 0.5), (2, "v", 0.4999), (3, "v", None)], "customer_id long, model_version string, default_probability double")
+    assert rows(evaluation.threshold_decision(frame), "customer_id", "decision") == [(1, 1), (2, 0)]
+
+
+def test_score_bands(effective):
+    columns = ["model_version", "band", "customers", "mean_probability", "observed", "default_rate"]
+    assert rows(scores.risk_score_histogram(effective), *columns) == [
+        (FEBRUARY, 2, 1, 0.1, 1, 0.0),
+        (FEBRUARY, 4, 1, None, 0, None),
+        (FEBRUARY, 6, 1, 0.4, 1, 1.0),
+        (MARCH, 3, 1, 0.1, 1, 0.0),
+        (MARCH, 4, 1, 0.2, 1, 1.0),
+        (MARCH, 5, 1, 0.3, 1, 0.0),
+    ]
+
+
+def test_score_drift(effective):
+    found = {r.bin: (r.from_share, r.to_share, r.contribution) for r in scores.score_drift_psi(effective, FEBRUARY, MARCH).collect()}
+    third, lost = 1 / 3, (0.0001 - 1 / 3) * math.log(0.0003)
+    assert len(found) == 10 and found[0] == (0.0, 0.0, 0.0) and found[4] == (third, third, 0.0)
+    assert found[2] == (third, 0.0, pytest.approx(lost)) and found[3] == (0.0, third, pytest.approx(lost))
+
+
+def test_label_rules(spark):
+    nan = float("nan")
+    measures = [  # amount, velocity, balance, late payments, income; fraud and default expected at limits of 100 and 20
+        (100.1, 10, 0.67, 2, 50.0, 1, 1), (100.0, 10, 0.66, 2, 50.0, 0, 0), (200.0, 9, 0.9, 1, 19.9, 0, 0),
+        (None, 10, None, 3, 19.9, 0, 1), (nan, 10, nan, 3, 20.0, 0, 0), (200.0, None, 0.9, None, 1.0, 0, 0),
+    ]
+    columns = "file_id long, line_no long, transaction_id long, amount double, velocity_24h long, balance_ratio double, late_payments long, income double"
+    feed = spark.createDataFrame([(1, i, i, *m[:5]) for i, m in enumerate(measures)], columns)
+    assert rows(labels.fraud_rule(feed, 100.0), "line_no", "fraud_rule") == [(i, m[5]) for i, m in enumerate(measures)]
+    assert rows(labels.default_rule(feed, 20.0), "line_no", "default_rule") == [(i, m[6]) for i, m in enumerate(measures)]
