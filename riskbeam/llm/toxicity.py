@@ -1,10 +1,13 @@
 """Toxicity by compression distance to toxic and ordinary text.
 
-Two zstandard dictionaries are made from labelled documents: one of ordinary
-text, and one that adds the words typical of toxic text. A window, one word
-with the spaces around it, is compressed with each; the bytes that the toxic
-dictionary saves show how toxic it is. A document's windows are counted by
-saved bytes, and thresholds on these shares are calibrated to probabilities.
+Two zstandard dictionaries are made separately from labelled documents, one from
+toxic and one from ordinary texts. A window, one word with the spaces around it,
+is compressed with each; the bytes that the toxic dictionary saves show how toxic
+it is. A document's windows are counted by saved bytes, and thresholds on these
+shares are calibrated to probabilities.
+
+Null and empty texts have no windows and get the probability of such a text.
+Repeated rows score alike, and columns other than the text play no part.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ MARKS = b".,;:!?#$%&*|()[]\"'"
 WORD = re.compile(rb"[^\s.,;:!?#$%&*|()\[\]\"']+")
 #: Follows each window and ends both dictionaries; zstandard finds no matches in a block's last bytes.
 FILLER = bytes(range(128, 176))
-COMMON_WORDS, MOST_SAVED, MEMORY = 3000, 8, 700_000
+MOST_SAVED, MEMORY = 12, 700_000
 
 
 class ToxicityModel(NamedTuple):
@@ -41,8 +44,8 @@ class Windows:
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_FAST, min_match=4, window_log=17, chain_log=14, hash_log=15, search_log=3,
-            target_length=0, write_content_size=0, write_checksum=0, write_dict_id=0,
+            strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=22, chain_log=18, hash_log=18, search_log=8,
+            target_length=64, write_content_size=0, write_checksum=0, write_dict_id=0,
         )
         self.compressors = []
         for text in (ordinary, toxic):
@@ -73,8 +76,11 @@ class Windows:
         return counts / np.maximum(lengths, 20)[:, None]
 
 
-def _contexts(texts: Iterable[str]) -> tuple[Counter, int]:
-    """In how many different surroundings each word occurs; copies of a text add none."""
+def dictionary(texts: Iterable[str], least: int = 4) -> bytes:
+    """The words of one class found in at least ``least`` different surroundings, most frequent last.
+
+    Surroundings are the words before and after; copies of a text add none.
+    """
     seen, words = set(), Counter()
     for text in texts:
         found = WORD.findall(text.lower().encode())
@@ -82,16 +88,7 @@ def _contexts(texts: Iterable[str]) -> tuple[Counter, int]:
             if (key := hash(around)) not in seen:
                 seen.add(key)
                 words[around[1]] += 1
-    return words, max(len(seen), 1)
-
-
-def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """The ordinary dictionary, and the one with the words that mark toxic texts added."""
-    (bad, n_bad), (usual, n_usual) = _contexts(toxic), _contexts(ordinary)
-    least = max(4, len(toxic) // 100)
-    typical = sorted(w for w, n in bad.items() if n >= least and n / n_bad > 10 * (usual[w] + 1) / n_usual)
-    common = b"".join(b" %b " % w for w, _ in sorted(usual.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS])
-    return common, common + b"".join(b" %b " % w for w in typical)
+    return b"".join(b" %b " % word for n, word in sorted((n, word) for word, n in words.items() if n >= least))
 
 
 def _inputs(shares: np.ndarray) -> np.ndarray:
@@ -117,7 +114,8 @@ def fit_toxicity(
         documents: at least ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``toxic`` (0 or 1).
         sample: labelled ids drawn of each class; with ``longest``, the most
-            characters of a text learned from, it bounds what the driver reads.
+            characters learned from one text, it bounds what the driver reads.
+            Scores are always those of whole texts.
 
     Returns:
         The model, or None unless both classes have documents. Two thirds of
@@ -131,21 +129,28 @@ def fit_toxicity(
     )
     texts = (
         documents.select("doc_id", "text")
-        .where(F.length("text").between(1, longest))
+        .where(F.length("text") > 0)
         .join(F.broadcast(chosen.distinct()), F.col("doc_id") == F.col("labelled"))
-        .select("doc_id", "text", "label")
+        .select("doc_id", F.substring("text", 1, longest).alias("text"), "label")
         .orderBy(F.xxhash64("doc_id", "text"))
         .limit(2 * sample)
         .collect()
     )
     if not share or len({r.label for r in texts}) < 2:
         return None
-    learn, check = [r for i, r in enumerate(texts) if i % 3], texts[::3]
-    ordinary, toxic = dictionaries([r.text for r in learn if r.label], [r.text for r in learn if not r.label])
-    y = np.array([r.label for r in check])
-    if len(set(y)) < 2:
-        check, y = texts, np.array([r.label for r in texts])
-    shares = Windows(ordinary, toxic).shares(pa.array([r.text for r in check]))
+    return learned([r.text for r in texts], np.array([r.label for r in texts]), share)
+
+
+def learned(texts: list[str], labels: np.ndarray, share: float) -> ToxicityModel:
+    """The model of labelled texts in random order, when ``share`` of all texts are toxic."""
+    check = np.arange(len(texts)) % 3 == 0
+    toxic = [text for text, label, later in zip(texts, labels, check) if label and not later]
+    usual = [text for text, label, later in zip(texts, labels, check) if not label and not later]
+    ordinary, toxic = dictionary(usual), dictionary(toxic, max(4, len(toxic) // 100))
+    if len(set(labels[check])) < 2:
+        check[:] = True
+    y = labels[check]
+    shares = Windows(ordinary, toxic).shares(pa.array([text for text, later in zip(texts, check) if later]))
     importance = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     return ToxicityModel(ordinary, toxic, _logistic(_inputs(shares), y, importance))
 

@@ -220,19 +220,36 @@ def test_toxic_words_are_learnt_from_labels(spark):
                 words[at] = ("blargfink", "zwickelpox", "grumblewart")[at % 3]
         rows.append((i, " ".join(words)))
         labels.append((i, int(i % 3 == 0)))
-    documents = spark.createDataFrame([*rows, (9001, None), (9002, "")], "doc_id long, text string")
-    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    long = [(9003, " ".join([rows[0][1]] * 500)), (9004, " ".join([rows[1][1]] * 500))]
+    odd = [(9001, None), (9002, ""), *long, rows[7]]
+    documents = spark.createDataFrame([*rows, *odd], "doc_id long, text string")
+    labels = spark.createDataFrame([*labels, (9003, 1), (9004, 0)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents, labels)
     scores = {r.doc_id: r.s for r in documents.select("doc_id", toxicity.toxicity_column("text", model).alias("s")).collect()}
-    assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in range(600)]) > 0.97 and scores[9001] < 0.5
+    assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i in range(600)]) > 0.97
+    assert scores[9001] == scores[9002] < 0.5 and scores[9004] < 0.5 <= scores[9003]
     assert toxicity.fit_toxicity(documents, labels.limit(0)) is None
 
 
+def test_each_class_gets_a_dictionary_of_its_own_words():
+    texts = [f"{a} gloomp {b}" for a in ("one", "two") for b in ("three", "four")] * 2  # "gloomp" is made up for the test
+    assert toxicity.dictionary(texts) == b" gloomp "
+    assert toxicity.dictionary(texts[:3] * 9) == b""  # copies add nothing
+    assert toxicity.dictionary([]) == b""
+
+
 def test_isotonic_curve_rises():
     x, y = isotonic(np.arange(6.0), np.array([0, 5, 2, 6, 9, 10.0]), np.full(6, 10.0))
     assert (np.diff(x) > 0).all() and (np.diff(y) > 0).all() and 0 < y.min() and y.max() < 1
 
 
+def test_each_class_gets_a_dictionary_of_its_own_words():
+    texts = [f"{a} gloomp {b}" for a in ("one", "two") for b in ("three", "four")] * 2  # "gloomp" is made up for the test
+    assert toxicity.dictionary(texts) == b" gloomp "
+    assert toxicity.dictionary(texts[:3] * 9) == b""  # copies add nothing
+    assert toxicity.dictionary([]) == b""
+
+
 def test_isotonic_curve_rises_through_pools_of_any_size():
     _, y = isotonic(np.arange(3.0), np.array([0.0, 1, 1]), np.array([1.0, 1000, 1]))
     assert (np.diff(y) > 0).all() and y[0] < 0.01
