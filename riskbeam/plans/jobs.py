@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskbeam.functions.expressions import parse_event_time
 from riskbeam.operators import (
+    calibration,
     classifier,
     conform,
     drift,
@@ -29,6 +30,7 @@ from riskbeam.operators import (
     segments,
     serving,
     silver,
+    vintages,
 )
 from riskbeam.plans import medallion, modeling, release
 from riskbeam.session import job_dir, materialize, use_utc
@@ -448,6 +450,19 @@ def retention_purge(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02
     return medallion.retention_purge(spark, feed, files, cutoff, _tables_of(spark, "retention", tables_dir))
 
 
+def withdraw_files(spark: SparkSession, tables_dir: str, files: list[int] | None = None) -> DataFrame:
+    """Rebuild Silver and Gold without faulty files and list the customers whose figures change.
+
+    Without ``files``, those go whose line count contradicts the manifest.
+    """
+    feed, manifest = _feed(spark, tables_dir)
+    if files is None:
+        faulty = feed_quality.feed_reconciliation(feed, manifest).where(F.col("status") == "mismatch").select("file_id")
+    else:
+        faulty = spark.createDataFrame([(f,) for f in files], "file_id long")
+    return medallion.withdraw_files(feed, manifest, faulty, _tables_of(spark, "withdrawal", tables_dir))
+
+
 def release_risk_model(
     spark: SparkSession, tables_dir: str, model_version: str = serving.DEFAULT_MODEL_VERSION, release_date: str = "2026-04-01"
 ) -> DataFrame:
@@ -506,3 +521,13 @@ def segment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def memo_by_schema_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with a memo, and memo lengths, per source system and schema version."""
     return feed_quality.memo_by_schema_version(*_feed(spark, tables_dir))
+
+
+def default_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon customers default after their first transaction, per starting month."""
+    return vintages.default_vintages(_silver_once(spark, tables_dir))
+
+
+def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published default probabilities corrected to the default rates observed for their version."""
+    return calibration.calibrate_probabilities(_effective(spark, tables_dir))

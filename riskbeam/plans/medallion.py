@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskbeam.functions.expressions import parse_event_time
 from riskbeam.operators import gold, serving, silver
+from riskbeam.session import materialize
 from riskbeam.sources import jdbc
 from riskbeam.sources.snapshots import Replaced, replace_table
 from riskbeam.sources.tables import FEED_SCHEMA
@@ -45,10 +46,16 @@ def medallion_run(spark: SparkSession, feed: DataFrame, feed_files: DataFrame, o
     return spark.createDataFrame(counts, "layer string, path string, rows bigint")
 
 
-def write_layers(feed: DataFrame, feed_files: DataFrame, out_dir: str) -> dict[str, Replaced]:
-    """Replace the tables ``bronze``, ``silver`` and ``gold``; each is made from the one just written."""
+def write_layers(
+    feed: DataFrame, feed_files: DataFrame, out_dir: str, withdrawn: DataFrame | None = None
+) -> dict[str, Replaced]:
+    """Replace the tables ``bronze``, ``silver`` and ``gold``; each is made from the one just written.
+
+    Lines of the files in ``withdrawn`` (``file_id``) stay in Bronze only.
+    """
     bronze = replace_table(feed.select(*[f.name for f in FEED_SCHEMA.fields]), os.path.join(out_dir, "bronze"))
-    silver_rows = replace_table(silver.silver_clean(bronze.rows, feed_files), os.path.join(out_dir, "silver"))
+    lines = bronze.rows if withdrawn is None else bronze.rows.join(withdrawn, "file_id", "left_anti")
+    silver_rows = replace_table(silver.silver_clean(lines, feed_files), os.path.join(out_dir, "silver"))
     gold_rows = replace_table(gold.gold_aggregate(silver_rows.rows), os.path.join(out_dir, "gold"))
     return {"bronze": bronze, "silver": silver_rows, "gold": gold_rows}
 
@@ -86,6 +93,47 @@ def retention_purge(spark: SparkSession, feed: DataFrame, feed_files: DataFrame,
     return reduce(DataFrame.unionByName, reports)
 
 
+def withdraw_files(feed: DataFrame, feed_files: DataFrame, withdrawn: DataFrame, out_dir: str) -> DataFrame:
+    """Rebuild Silver and Gold under ``out_dir`` without some files; one row per customer whose Gold row changes.
+
+    Bronze keeps every line. Where a withdrawn file held the first copy of a
+    transaction, the next copy counts instead. Withdrawing fewer files later
+    puts the others back, as each run starts from the whole feed.
+
+    Args:
+        withdrawn: ``file_id`` of the files to leave out.
+
+    Returns:
+        ``change`` ('removed', 'added' or 'changed') and transactions, amount
+        and risk score before and after, null on the side without the customer.
+    """
+    after = write_layers(feed, feed_files, out_dir, withdrawn)["gold"].rows
+    before = gold.gold_aggregate(materialize(feed.sparkSession, silver.silver_clean(feed, feed_files)))
+    figures = [c for c in before.columns if c != "customer_id"]
+    both = before.withColumn("_there", F.lit(True)).alias("before").join(
+        after.withColumn("_there", F.lit(True)).alias("after"), "customer_id", "full_outer"
+    )
+    return both.select(
+        "customer_id",
+        F.when(F.col("after._there").isNull(), "removed")
+        .when(F.col("before._there").isNull(), "added")
+        .when(reduce(Column.__or__, [_differs(f"before.{c}", f"after.{c}") for c in figures]), "changed")
+        .alias("change"),
+        *[
+            F.col(f"{side}.{column}").alias(f"{name}_{side}")
+            for name, column in [("transactions", "transaction_count"), ("amount", "total_amount"), ("risk_score", "risk_score")]
+            for side in ("before", "after")
+        ],
+    ).where(F.col("change").isNotNull())
+
+
+def _differs(before: str, after: str) -> Column:
+    """True unless both are null or equal but for rounding in the last digits."""
+    a, b = F.col(before).cast("double"), F.col(after).cast("double")
+    close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
+    return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+
+
 def publish_scores(
     spark: SparkSession,
     gold_rows: DataFrame,
