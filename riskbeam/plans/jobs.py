@@ -7,8 +7,10 @@ caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from riskbeam.operators import (
     silver,
     vintages,
 )
-from riskbeam.plans import medallion, modeling, release
+from riskbeam.plans import backtest, medallion, modeling, release
 from riskbeam.session import job_dir, materialize, use_utc
 from riskbeam.sources.tables import read_feed, read_feed_files, read_score_log, read_table
 
@@ -531,3 +533,15 @@ def default_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published default probabilities corrected to the default rates observed for their version."""
     return calibration.calibrate_probabilities(_effective(spark, tables_dir))
+
+
+def backtest_risk_model(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoffs: Sequence[str] = ("2026-02-01", "2026-02-15", "2026-03-01", "2026-03-15"),
+    horizon_days: int = 14,
+) -> DataFrame:
+    """The default classifier, trained on what was known at each cutoff (UTC) and tested on later defaults."""
+    silver_rows = medallion.write_layer(silver.silver_with_files(*_feed(spark, tables_dir)), job_dir(spark, "backtest"))
+    times = [dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc) for cutoff in cutoffs]
+    return backtest.backtest_risk_model(spark, silver_rows, times, dt.timedelta(days=horizon_days))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from riskbeam.operators import reference_sql
 from riskbeam.operators.calibration import calibrate_probabilities
 from riskbeam.operators.gold import gold_aggregate
-from riskbeam.operators.silver import silver_clean
+from riskbeam.operators.silver import SILVER_COLUMNS, silver_clean, silver_with_files
 from riskbeam.operators.vintages import default_vintages
 from riskbeam.plans import jobs, medallion
+from riskbeam.plans.backtest import backtest_risk_model, examples_at
 from riskbeam.sources.snapshots import read_snapshot
 from riskbeam.sources.tables import read_feed, read_feed_files
 from tests.conftest import MEDIUM, ODD, SMALL, duck
@@ -113,3 +114,32 @@ def test_withdrawing_nothing_changes_nothing_and_restores_the_layers(spark, tmp_
     assert medallion.withdraw_files(feed, files, one.where(F.lit(False)), str(tmp_path)).count() == 0
     restored = read_snapshot(spark, str(tmp_path / "gold"))
     assert restored.exceptAll(gold_aggregate(silver_clean(feed, files))).count() == 0
+
+
+def test_examples_hold_only_what_was_known(spark):
+    two_weeks = dt.timedelta(days=14)
+    lines = [  # customer, amount, arrival, default
+        (1, 10.0, at(0), 1), (1, 5.0, at(10), 0), (1, 7.0, at(11), None), (1, 1.0, at(24.5), 1),  # the last comes too late
+        (2, 3.0, at(10.5), 1),  # nothing known before
+        (3, 4.0, at(1), 0), (3, 4.0, at(12), None),  # no outcome after
+        (4, 2.0, at(2), 0), (4, 2.0, at(10.2), 0), (4, 2.0, at(24), 1),
+        (5, 2.0, None, 0), (5, 2.0, at(12), 1),  # of an unknown file
+    ]
+    rows = spark.createDataFrame(lines, "customer_id long, amount double, arrived_at timestamp, default_label long")
+    gaps = {c: F.lit(None).cast("double") for c in SILVER_COLUMNS if c not in rows.columns}
+    rows = rows.withColumns(gaps | {"transaction_id": F.monotonically_increasing_id()})
+    found = examples_at(rows, at(10), two_weeks).select("customer_id", "transaction_count", "total_amount", "default_label")
+    assert sorted(map(tuple, found.collect())) == [(4, 1, 2.0, 1)]
+    found = examples_at(rows, at(9.9), two_weeks).select("customer_id", "transaction_count", "total_amount", "default_label")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 10.0, 0), (4, 1, 2.0, 0)]
+
+
+def test_backtest_ignores_files_after_the_horizon(spark):
+    cutoff, month = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc), dt.timedelta(days=28)
+    silver = silver_with_files(read_feed(spark, MEDIUM), read_feed_files(spark, MEDIUM))
+    small = {"num_trees": 10, "max_depth": 4}
+    whole = backtest_risk_model(spark, silver, [cutoff, dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)], month, **small).collect()
+    early = backtest_risk_model(spark, silver.where(F.col("arrived_at") <= cutoff + month), [cutoff], month, **small).collect()
+    assert whole[:1] == early
+    assert whole[0].test_defaults > 0 and whole[0].auc_roc > 0.5
+    assert tuple(whole[1])[1:] == (0, 0, 0, 0, None, None, None)
