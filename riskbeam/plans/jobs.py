@@ -22,6 +22,7 @@ from riskbeam.operators import (
     conform,
     drift,
     evaluation,
+    explanation,
     features,
     feed_quality,
     gold,
@@ -545,3 +546,11 @@ def backtest_risk_model(
     silver_rows = medallion.write_layer(silver.silver_with_files(*_feed(spark, tables_dir)), job_dir(spark, "backtest"))
     times = [dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc) for cutoff in cutoffs]
     return backtest.backtest_risk_model(spark, silver_rows, times, dt.timedelta(days=horizon_days))
+
+
+def explain_default_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the nine features adds to or takes from a customer's predicted probability of default."""
+    gold_rows = _gold_once(spark, tables_dir)
+    return explanation.explain_default_probability(
+        gold_rows, classifier.forest_fit(gold_rows), job_dir(spark, "explained_forest")
+    )
