@@ -119,6 +119,15 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert abs(sampled.silhouette_score - _brute_silhouette(x, labels)) < 0.05
 
 
+def test_silhouette_stores_each_point_once(spark):
+    """Blocks are compared where they are stored; no copies of the points are made for that."""
+    points = spark.range(300).select("id", (F.col("id") % 2).cast("int").alias("segment"), F.array(F.col("id").cast("double")).alias("vec"))
+    values = segments.silhouette_values(points, points, 2, block=30)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    assert values.count() == 300
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0.0] * 9, [8.0] * 9, [-8.0] + [0.0] * 8, [0.0] * 8 + [8.0]])
