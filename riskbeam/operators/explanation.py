@@ -7,6 +7,7 @@ training weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from riskbeam.operators.classifier import ForestFit, class1_probability
 from riskbeam.operators.features import FEATURES, filled_features
 
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 64
+ROWS_PER_PARTITION = 5_000
 # Exact for polynomials up to degree 9; a path has at most nine features.
 POINTS, WEIGHTS = np.polynomial.legendre.leggauss(5)
 POINTS, WEIGHTS = (POINTS + 1) / 2, WEIGHTS / 2
@@ -67,22 +69,55 @@ def base_probability(forest: list[Leaves]) -> float:
     return float(np.mean([tree.share @ tree.weight.prod(1) for tree in forest]))
 
 
-def shapley_values(forest: list[Leaves], rows: np.ndarray) -> np.ndarray:
-    """Contributions of each row's features, averaged over all orders in which they can become known.
+def leaf_contributions(tree: Leaves) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each leaf's contributions for every set of its features whose values lead to it.
 
     In a leaf, a known feature counts 1 or 0 and an unknown one its weight.
     When the others are known with probability t each, they lead to the leaf
     with a product over features; its mean over all t from 0 to 1 is the mean
     over all orders, and five points give it exactly.
+
+    Returns:
+        The contributions, one row per leaf and set; each leaf's first row; and
+        per leaf and feature, how many rows further the sets with it are.
     """
-    total = np.zeros(rows.shape)
-    for tree in forest:
-        known = ((rows[:, None] > tree.above) & (rows[:, None] <= tree.upto)).astype(float)
-        reached = np.zeros(known.shape)
+    used = np.isfinite(tree.above) | np.isfinite(tree.upto)
+    sizes = used.sum(1)
+    steps = np.where(used, 1 << (np.cumsum(used, 1) - 1).clip(0), 0)
+    ends = np.cumsum(1 << sizes)
+    first, values = ends - (1 << sizes), np.zeros((ends[-1], used.shape[1]))
+    for size in np.unique(sizes):
+        leaves, sets = np.flatnonzero(sizes == size), np.arange(1 << size)
+        known = sets[:, None] >> np.arange(size) & 1
+        features = np.nonzero(used[leaves])[1].reshape(len(leaves), size)
+        weight = np.take_along_axis(tree.weight[leaves], features, 1)[:, None]
+        reached = np.zeros((len(leaves), *known.shape))
         for t, part in zip(POINTS, WEIGHTS):
-            mixed = t * known + (1 - t) * tree.weight
+            mixed = t * known + (1 - t) * weight
             reached += part * mixed.prod(2, keepdims=True) / mixed
-        total += np.einsum("l,rlf->rf", tree.share, (known - tree.weight) * reached)
+        rows = first[leaves][:, None] + sets
+        values[rows[:, :, None], features[:, None]] = tree.share[leaves][:, None, None] * (known - weight) * reached
+    return values, first, steps
+
+
+def shapley_values(forest: list[Leaves], rows: np.ndarray) -> np.ndarray:
+    """Contributions of each row's features, averaged over all orders in which they can become known.
+
+    They are worked out once per leaf and set of features that lead there, and
+    looked up for each row.
+    """
+    total = np.zeros(rows.shape)
+    for tree in forest:
+        values, first, steps = leaf_contributions(tree)
+        places = np.tile(first, (len(rows), 1))
+        for feature in np.flatnonzero(steps.any(0)):
+            above, upto = tree.above[:, feature], tree.upto[:, feature]
+            edges = np.unique([*above, *upto, -np.inf, np.inf])
+            leads = (edges[:-1, None] >= above) & (edges[1:, None] <= upto)
+            places += (leads * steps[:, feature])[np.searchsorted(edges[1:-1], rows[:, feature])]
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            part = slice(start, start + ROWS_AT_ONCE)
+            total[part] += values.take(places[part], axis=0).sum(1)
     return total / len(forest)
 
 
@@ -91,8 +126,7 @@ def contributions(features: Column, forest: list[Leaves]) -> Column:
 
     @F.pandas_udf("array<double>")
     def explain(rows: pd.Series) -> pd.Series:
-        parts = [shapley_values(forest, np.stack(rows[i : i + ROWS_AT_ONCE])) for i in range(0, len(rows), ROWS_AT_ONCE)]
-        return pd.Series([values for part in parts for values in part], dtype=object)
+        return pd.Series([*shapley_values(forest, np.stack(rows))] if len(rows) else [], dtype=object)
 
     return explain(features)
 
@@ -104,7 +138,8 @@ def explain_default_probability(gold: DataFrame, fit: ForestFit, path: str) -> D
         path: a new folder for the forest whose stored nodes are read.
     """
     forest = forest_leaves(gold.sparkSession, fit.model.stages[-1], path)
-    return class1_probability(fit.model, gold).select(
+    spread = gold.repartition(max(1, math.ceil(gold.count() / ROWS_PER_PARTITION)))  # small tables lie in few partitions
+    return class1_probability(fit.model, spread).select(
         "customer_id",
         F.col("probability").alias("default_probability"),
         F.lit(base_probability(forest)).alias("base_probability"),

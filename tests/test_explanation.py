@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import Row
 
 from riskbeam.operators.classifier import forest_fit
-from riskbeam.operators.explanation import base_probability, explain_default_probability, shapley_values, tree_leaves
+from riskbeam.operators.explanation import (
+    base_probability,
+    explain_default_probability,
+    leaf_contributions,
+    shapley_values,
+    tree_leaves,
+)
 from riskbeam.operators.features import FEATURES
 from riskbeam.plans import jobs
 from tests.conftest import MEDIUM
@@ -27,6 +33,13 @@ def test_one_split_gives_its_feature_all():
     assert values == pytest.approx(np.array([[0.0] * 8 + [0.3], [0.0] * 8 + [-0.2]]))
 
 
+def test_a_leafs_contributions_are_worked_out_once_per_set_of_its_features():
+    tree = tree_leaves([node(0, [7.0, 3.0], 1, 2, 8, 40.0), node(1, [5.4, 0.6]), node(2, [1.6, 2.4])])
+    values, first, steps = leaf_contributions(tree)
+    assert values.shape == (4, 9) and sorted(first) == [0, 2] and steps[:, 8].tolist() == [1, 1]
+    assert sorted(values[:, 8]) == pytest.approx([-0.24, -0.06, 0.04, 0.36])
+
+
 def expected(nodes, number, row, known):
     at = nodes[number]
     if at.leftChild < 0:
