@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from riskbeam.operators.classifier import ForestFit, class1_probability
 from riskbeam.operators.features import FEATURES, filled_features
 
-ROWS_AT_ONCE = 64
 ROWS_PER_PARTITION = 5_000
 # Exact for polynomials up to degree 9; a path has at most nine features.
 POINTS, WEIGHTS = np.polynomial.legendre.leggauss(5)
@@ -109,15 +108,14 @@ def shapley_values(forest: list[Leaves], rows: np.ndarray) -> np.ndarray:
     total = np.zeros(rows.shape)
     for tree in forest:
         values, first, steps = leaf_contributions(tree)
-        places = np.tile(first, (len(rows), 1))
+        places = np.tile(first[:, None], len(rows))
         for feature in np.flatnonzero(steps.any(0)):
             above, upto = tree.above[:, feature], tree.upto[:, feature]
             edges = np.unique([*above, *upto, -np.inf, np.inf])
-            leads = (edges[:-1, None] >= above) & (edges[1:, None] <= upto)
-            places += (leads * steps[:, feature])[np.searchsorted(edges[1:-1], rows[:, feature])]
-        for start in range(0, len(rows), ROWS_AT_ONCE):
-            part = slice(start, start + ROWS_AT_ONCE)
-            total[part] += values.take(places[part], axis=0).sum(1)
+            leads = (edges[:-1] >= above[:, None]) & (edges[1:] <= upto[:, None])
+            places += (leads * steps[:, feature, None]).take(np.searchsorted(edges[1:-1], rows[:, feature]), axis=1)
+        for leaf in places:  # one leaf's values are few enough to stay in the processor's cache
+            total += values.take(leaf, axis=0)
     return total / len(forest)
 
 
