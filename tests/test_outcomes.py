@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from riskbeam.operators.silver import SILVER_COLUMNS, silver_clean, silver_with_
 from riskbeam.operators.vintages import default_vintages
 from riskbeam.plans import jobs, medallion
 from riskbeam.plans.backtest import backtest_risk_model, examples_at
+from riskbeam.session import shared_dir
 from riskbeam.sources.snapshots import read_snapshot
 from riskbeam.sources.tables import read_feed, read_feed_files
 from tests.conftest import MEDIUM, ODD, SMALL, duck
@@ -116,6 +118,14 @@ def test_withdrawing_nothing_changes_nothing_and_restores_the_layers(spark, tmp_
     assert restored.exceptAll(gold_aggregate(silver_clean(feed, files))).count() == 0
 
 
+def test_withdrawal_keeps_no_uncompressed_copy_of_silver(spark, tmp_path):
+    shared_dir(spark)
+    kept = lambda: {p.name for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*")}
+    feed, files, earlier = read_feed(spark, SMALL), read_feed_files(spark, SMALL), kept()
+    medallion.withdraw_files(feed, files, files.limit(1).select("file_id"), str(tmp_path)).collect()
+    assert kept() == earlier
+
+
 def test_examples_hold_only_what_was_known(spark):
     two_weeks = dt.timedelta(days=14)
     lines = [  # customer, amount, arrival, default
