@@ -128,6 +128,32 @@ def test_silhouette_stores_each_point_once(spark):
     assert values.count() == 300
 
 
+def test_kmeans_starts_share_each_pass_over_the_points(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(v) for v in rng.normal(size=9)]) for i in range(600)]
+    scaled = spark.createDataFrame(rows, "customer_id bigint, scaled array<double>")
+    passes = []
+    one_pass = segments.nearest_totals
+    monkeypatch.setattr(segments, "nearest_totals", lambda *args: passes.append(1) or one_pass(*args))
+
+    def rounds(first: int, starts: int) -> int:
+        passes.clear()
+        segments.kmeans_fit(scaled, [0.0] * 9, [1.0] * 9, k=3, seed=first, starts=starts)
+        return len(passes)
+
+    alone = [rounds(seed, 1) for seed in (42, 43, 44)]
+    assert min(alone) > 1
+    assert rounds(42, 3) == max(alone)
+
+
+def test_kmeans_totals_give_ties_to_the_first_centre(spark):
+    points = np.array([[0.0, 0.0], [2.0, 0.0], [4.0, 0.0], [5.0, 1.0]])
+    packed = spark.createDataFrame([(bytearray(part.tobytes()),) for part in (points[:3], points[3:])], "vectors binary")
+    found = segments.nearest_totals(packed, {0: np.array([[0.0, 0.0], [4.0, 0.0]]), 7: np.array([[1.0, 1.0]])})
+    assert found[0].tolist() == [[2, 4, 2, 0], [2, 42, 9, 1]]
+    assert found[7].tolist() == [[4, 46, 11, 1]]
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0.0] * 9, [8.0] * 9, [-8.0] + [0.0] * 8, [0.0] * 8 + [8.0]])
