@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -128,6 +129,25 @@ def test_silhouette_stores_each_point_once(spark):
     assert values.count() == 300
 
 
+def test_silhouette_measures_each_pair_of_points_once(spark):
+    """A distance counts for both of its points, so blocks meet in one order only."""
+    rng = np.random.default_rng(11)
+
+    def block(ids):
+        return segments.Block(np.array(ids), rng.integers(0, 3, len(ids)), rng.normal(size=(len(ids), 2)))
+
+    one, other = block(range(700)), block(range(650, 1900))
+    other.vectors[:50] = one.vectors[650:]
+    distances = np.sqrt(((one.vectors[:, None] - other.vectors[None]) ** 2).sum(-1))
+    of_one, of_other = segments._distance_sums(one, other, 3)
+    np.testing.assert_allclose(of_one, distances @ np.eye(3)[other.segments], rtol=1e-10)
+    np.testing.assert_allclose(of_other, distances.T @ np.eye(3)[one.segments], rtol=1e-10)
+
+    points = _points(spark, [(i, i % 2, [float(i)]) for i in range(40)])
+    plan = segments.silhouette_values(points, points, 2, block=10)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"CartesianProduct \(query_number#\d+ <= ref_number#\d+\)", plan)
+
+
 def test_kmeans_starts_share_each_pass_over_the_points(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(i, [float(v) for v in rng.normal(size=9)]) for i in range(600)]
