@@ -148,6 +148,13 @@ def test_silhouette_measures_each_pair_of_points_once(spark):
     assert re.search(r"CartesianProduct \(query_number#\d+ <= ref_number#\d+\)", plan)
 
 
+def test_silhouette_does_not_shuffle_vectors_to_score_points(spark):
+    points = _points(spark, [(i, i % 2, [float(i)]) for i in range(40)])
+    plan = segments.silhouette_values(points, points, 2, block=10)._jdf.queryExecution().executedPlan().toString()
+    scoring = plan.split("FlatMapCoGroupsInPandas")[1].splitlines()[0]
+    assert "query_ids" in scoring and "vectors" not in scoring
+
+
 def test_kmeans_starts_share_each_pass_over_the_points(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(i, [float(v) for v in rng.normal(size=9)]) for i in range(600)]
